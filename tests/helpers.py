@@ -50,3 +50,16 @@ def assert_same(a: list[tuple], b: list[tuple], rel: float = 1e-6):
                 assert math.isclose(u, v, rel_tol=rel, abs_tol=1e-6), (x, y)
             else:
                 assert u == v, (x, y)
+
+
+def brute_force_knn(qid, qx, cid, cx, k: int, exclude_self: bool = True) -> list[tuple]:
+    """Reference neighbours by a full sort: ``(query_id, rank, neighbour_id, distance)``."""
+    import numpy as np
+
+    out = []
+    for i, a in enumerate(qx):
+        d = np.sqrt(((cx - a) ** 2).sum(1))
+        cand = sorted((d[j], cid[j]) for j in range(len(cid)) if not (exclude_self and cid[j] == qid[i]))
+        for r, (dist, nid) in enumerate(cand[:k]):
+            out.append((int(qid[i]), r + 1, int(nid), float(dist)))
+    return out
