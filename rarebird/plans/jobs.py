@@ -168,6 +168,22 @@ def score_applications(
     return scored.withColumn("prediction", M.flag(F.col("score")))
 
 
+def landing_scorer(spark: SparkSession, transform_path: str, model_path: str):
+    """Load the transform and booster once; return ``rows -> (id, score, prediction)``."""
+    try:
+        transform = PipelineModel.load(transform_path)
+    except Exception as exc:  # the reader raises for a missing path
+        raise ValueError(f"no saved feature transform at {transform_path}: {exc}") from exc
+    model = TR.load_ensemble(spark, model_path)
+
+    def score(rows: DataFrame) -> DataFrame:
+        enc = encode(transform, rows, [ID])
+        out = TR.score_ensembles(enc, {0: model}, keep=[ID])
+        return out.withColumn("prediction", M.flag(F.col("score"))).select(ID, "score", "prediction")
+
+    return score
+
+
 def score_new_applications_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score newly delivered applications with the saved transform and booster."""
     base = work_path(spark, "score")
