@@ -189,3 +189,13 @@ def chi2_feature_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_chi2_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 features with the highest chi-squared scores, in input order."""
     return X.select_k_best(chi2_table(applications(spark, data_dir)), 15)
+
+
+def imputed_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numeric features with missing values filled by chained linear regressions."""
+    from rarebird.operators.impute import apply_imputer, fit_iterative_imputer
+
+    df = applications(spark, data_dir).checkpoint(eager=True)
+    cols = feature_numeric_columns(df)
+    model = fit_iterative_imputer(df, cols, max_iter=10, tol=1e-3)
+    return apply_imputer(df, model, [ID])
