@@ -206,15 +206,22 @@ def final_model(
     is never resampled; its features (no label, no id) are exported.
     """
     from rarebird.functions.columns import feature_categorical_columns
-    from rarebird.operators.features import dummy_columns
     from rarebird.operators.profile import distinct_counts
 
     spark = apps.sparkSession
     cats = feature_categorical_columns(apps)
     base = apps.drop(*constant_cols, "user_agent", "submitted_at", "loaded_at", "branch_id")
-    wide = dummy_columns(base, cats).checkpoint(eager=True)
-    feats = [c for c in wide.columns if c not in (ID, LABEL)]
-    points = wide.select(ID, LABEL, F.array(*[F.coalesce(F.nanvl(F.col(f"`{c}`").cast("double"), F.lit(0.0)), F.lit(0.0))
+    # Positional internal names: indicator names such as source_INTERNET and
+    # source_internet differ only in case, which Spark resolves as one name.
+    from rarebird.operators.features import indicator_exprs, sorted_levels
+
+    numeric = [c for c in base.columns if c not in (ID, LABEL, *cats)]
+    indicators = indicator_exprs(sorted_levels(base, cats))
+    names = numeric + [n for n, _ in indicators]
+    exprs = [F.col(f"`{c}`").cast("double") for c in numeric] + [e.cast("double") for _, e in indicators]
+    wide = base.select(ID, LABEL, *[e.alias(f"_f{i}") for i, e in enumerate(exprs)]).checkpoint(eager=True)
+    feats = [f"_f{i}" for i in range(len(exprs))]
+    points = wide.select(ID, LABEL, F.array(*[F.coalesce(F.nanvl(F.col(c), F.lit(0.0)), F.lit(0.0))
                                              for c in feats]).alias("features")).checkpoint(eager=True)
     kept = RS.near_miss(points, ID, LABEL, ratio=0.1, k=3).select(ID)
     reduced = points.join(kept, ID, "left_semi").checkpoint(eager=True)
@@ -243,7 +250,8 @@ def final_model(
     ).checkpoint(eager=True)
     model = TR.fit_boosted(train_rows, FINAL_BOOST)[0]
     TR.save_ensemble(spark, model, model_out)
-    wide.join(test.select(ID), ID, "left_semi").select(*[F.col(f"`{c}`") for c in feats]).write.mode(
+    export = unique_names(names)
+    wide.join(test.select(ID), ID, "left_semi").select(*[F.col(c).alias(n) for c, n in zip(feats, export)]).write.mode(
         "overwrite").parquet(export_path)
     scored = TR.score_ensembles(test, {0: model}, keep=[ID, LABEL]).checkpoint(eager=True)
     points_roc = M.roc_points(scored, [], LABEL)
@@ -263,6 +271,17 @@ def final_model(
     )
 
 
+def unique_names(names: list[str]) -> list[str]:
+    """Suffix names that collide case-insensitively (``a_X``, ``a_x`` → ``a_X``, ``a_x__2``)."""
+    seen: dict[str, int] = {}
+    out = []
+    for n in names:
+        key = n.lower()
+        seen[key] = seen.get(key, 0) + 1
+        out.append(n if seen[key] == 1 else f"{n}__{seen[key]}")
+    return out
+
+
 def final_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reference's final model, evaluated on its untouched hold-out at 5% FPR."""
     base = work_path(spark, "final")
