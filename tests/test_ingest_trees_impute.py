@@ -156,3 +156,22 @@ def test_splits_ignore_partitioning(spark):
     under = S.random_undersample(df, "k", "y")
     counts = {r["y"]: r["count"] for r in under.groupBy("y").count().collect()}
     assert counts[0] == counts[1]
+
+
+def test_cross_validate_samplers_small(spark):
+    from rarebird.operators.crossval import ModelSpec, cross_validate_samplers
+
+    df = _planted(spark, 900, seed=4).select(F.col("application_id").alias("id"), F.col("fraud_bool").alias("label"),
+                                             "features")
+    samplers = {"smote": 0.7, "smote_tomek": 0.7, "random_undersample": 1.0, "random_oversample": 1.0, "adasyn": 0.7}
+    models = {
+        "boost": ModelSpec("boosted", TR.BoostParams(n_trees=3, max_depth=2, learning_rate=0.3)),
+        "stumps": ModelSpec("adaboost", rounds=3),
+    }
+    out = cross_validate_samplers(df, samplers, models, n_folds=3).collect()
+    assert len(out) == 5 * 2 * 5
+    assert all(0.0 <= r["mean"] <= 1.0 for r in out)
+    aucs = [r["mean"] for r in out if r["metric"] == "roc_auc"]
+    assert min(aucs) > 0.6
+    with pytest.raises(ValueError):
+        cross_validate_samplers(df, {"mystery": 1.0}, models, n_folds=3)
