@@ -132,3 +132,15 @@ def test_mutual_information_matches_reference(spark):
     assert got == pytest.approx(_mi_reference(x, y), abs=1e-6)
     assert got > 0.05
     assert math.isfinite(got)
+
+
+def test_mutual_information_small_buckets(spark, monkeypatch):
+    # Tiny buckets: every point's neighbours straddle bucket edges.
+    monkeypatch.setattr(X, "BUCKET_ROWS", 7)
+    rng = np.random.default_rng(9)
+    y = (rng.random(300) < 0.25).astype(int)
+    x = rng.normal(size=300) + y
+    df = spark.createDataFrame([("f", i, int(y[i]), float(x[i])) for i in range(300)],
+                               "feature string, id long, label int, x double")
+    got = X.mutual_information(df, "label", k=3).collect()[0]["mutual_info"]
+    assert got == pytest.approx(_mi_reference(x, y), abs=1e-6)
