@@ -82,7 +82,7 @@ def feature_engineering(
 def feature_engineering_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode all applications: label plus feature vector per application, transform saved."""
     base = work_path(spark, "features")
-    rows, _ = feature_engineering(applications(spark, data_dir), f"{base}/rows", f"{base}/transform")
+    rows, _ = feature_engineering(applications(spark, data_dir, materialize=True), f"{base}/rows", f"{base}/transform")
     return rows.select(ID, F.col(LABEL).cast("int"), "features")
 
 
@@ -129,7 +129,7 @@ def train_boosting(
 def train_boosting_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """30% sample, ADASYN to 0.3, 100 depth-3 boosted trees; report and save the model."""
     base = work_path(spark, "train")
-    rows, _ = feature_engineering(applications(spark, data_dir), f"{base}/rows", f"{base}/transform")
+    rows, _ = feature_engineering(applications(spark, data_dir, materialize=True), f"{base}/rows", f"{base}/transform")
     _, report = train_boosting(rows, f"{base}/model")
     return report
 
@@ -144,7 +144,7 @@ def continue_boosting(encoded_rows: DataFrame, model_in: str, model_out: str, se
 def continue_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a booster, reload it and extend it by 100 trees on a new sample."""
     base = work_path(spark, "continue")
-    rows, _ = feature_engineering(applications(spark, data_dir), f"{base}/rows", f"{base}/transform")
+    rows, _ = feature_engineering(applications(spark, data_dir, materialize=True), f"{base}/rows", f"{base}/transform")
     train_boosting(rows, f"{base}/model_first")
     return continue_boosting(rows, f"{base}/model_first", f"{base}/model_extended", seed=SEED + 1)
 
@@ -187,7 +187,7 @@ def landing_scorer(spark: SparkSession, transform_path: str, model_path: str):
 def score_new_applications_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score newly delivered applications with the saved transform and booster."""
     base = work_path(spark, "score")
-    rows, _ = feature_engineering(applications(spark, data_dir), f"{base}/rows", f"{base}/transform")
+    rows, _ = feature_engineering(applications(spark, data_dir, materialize=True), f"{base}/rows", f"{base}/transform")
     train_boosting(rows, f"{base}/model")
     accepted, _ = parse_landing(read_table(spark, data_dir, LANDING), landing_schema(spark, data_dir))
     new = accepted.dropDuplicates([ID])
@@ -285,5 +285,5 @@ def unique_names(names: list[str]) -> list[str]:
 def final_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reference's final model, evaluated on its untouched hold-out at 5% FPR."""
     base = work_path(spark, "final")
-    return final_model(applications(spark, data_dir), f"{base}/model", f"{base}/x_test")
+    return final_model(applications(spark, data_dir, materialize=True), f"{base}/model", f"{base}/x_test")
 

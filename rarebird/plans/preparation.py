@@ -124,7 +124,7 @@ FROM vc
 
 def one_hot_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indicator vectors of the five categorical values; null or unseen → zeros."""
-    df = applications(spark, data_dir)
+    df = applications(spark, data_dir, materialize=True)
     cats = feature_categorical_columns(df)
     from pyspark.ml.feature import OneHotEncoder, StringIndexer
     from pyspark.ml.functions import vector_to_array
@@ -140,13 +140,13 @@ def one_hot_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dummy_encoded_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categorical columns replaced by ``<column>_<value>`` indicators, placed last."""
-    df = applications(spark, data_dir)
+    df = applications(spark, data_dir, materialize=True)
     return FE.dummy_columns(df, feature_categorical_columns(df))
 
 
 def minmax_scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each numeric feature rescaled to [0, 1]; a constant gives 0.5."""
-    df = applications(spark, data_dir)
+    df = applications(spark, data_dir, materialize=True)
     cols = feature_numeric_columns(df)
     exprs = FE.minmax_exprs(df, cols)
     return df.select(ID, *[exprs[c].alias(c) for c in cols])
@@ -154,7 +154,7 @@ def minmax_scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardised_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each numeric feature to mean 0, sample std 1; a constant gives 0."""
-    df = applications(spark, data_dir)
+    df = applications(spark, data_dir, materialize=True)
     cols = feature_numeric_columns(df)
     exprs = FE.standard_exprs(df, cols)
     return df.select(ID, *[exprs[c].alias(c) for c in cols])
@@ -167,7 +167,7 @@ def many_valued_numeric(df: DataFrame) -> list[str]:
 
 def scaled_many_valued_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Many-valued numerics min-max scaled into leading ``scaled__`` columns."""
-    df = applications(spark, data_dir)
+    df = applications(spark, data_dir, materialize=True)
     return FE.scale_columns(df, many_valued_numeric(df), ID)
 
 
@@ -183,19 +183,19 @@ def chi2_table(df: DataFrame) -> DataFrame:
 
 def chi2_feature_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count-form chi-squared score and p-value of each few-valued feature."""
-    return chi2_table(applications(spark, data_dir))
+    return chi2_table(applications(spark, data_dir, materialize=True))
 
 
 def best_chi2_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 features with the highest chi-squared scores, in input order."""
-    return X.select_k_best(chi2_table(applications(spark, data_dir)), 15)
+    return X.select_k_best(chi2_table(applications(spark, data_dir, materialize=True)), 15)
 
 
 def imputed_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric features with missing values filled by chained linear regressions."""
     from rarebird.operators.impute import apply_imputer, fit_iterative_imputer
 
-    df = applications(spark, data_dir).checkpoint(eager=True)
+    df = applications(spark, data_dir, materialize=True)
     cols = feature_numeric_columns(df)
     model = fit_iterative_imputer(df, cols, max_iter=10, tol=1e-3)
     return apply_imputer(df, model, [ID])

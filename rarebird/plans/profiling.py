@@ -73,13 +73,13 @@ def _describe_columns(df: DataFrame) -> list[str]:
 
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """count, mean, std, min, exact interpolated quartiles and max per numeric column."""
-    df = applications(spark, data_dir)
+    df = applications(spark, data_dir, materialize=True)
     return _ordered(P.describe_numeric(df, _describe_columns(df)))
 
 
 def approx_numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """As :func:`numeric_summary` with sketch quartiles (rank error 1/10000)."""
-    df = applications(spark, data_dir)
+    df = applications(spark, data_dir, materialize=True)
     return _ordered(P.describe_numeric(df, _describe_columns(df), approx=True, accuracy=10000))
 
 
@@ -140,7 +140,7 @@ def missing_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def applications_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per column: type, non-null, missing, distinct and numeric summary."""
-    df = applications(spark, data_dir)
+    df = applications(spark, data_dir, materialize=True)
     cols = df.columns
     numeric = [f.name for f in df.schema.fields if is_numeric(f.dataType)]
     rows = df.agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
@@ -184,13 +184,13 @@ def _cardinality_numeric(df: DataFrame) -> list[str]:
 
 def box_stats_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot statistics of each many-valued feature within each fraud class."""
-    df = applications(spark, data_dir)
+    df = applications(spark, data_dir, materialize=True)
     return P.class_box_stats(df, _cardinality_numeric(df), LABEL)
 
 
 def density_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaussian kernel densities of each many-valued feature per fraud class."""
-    df = applications(spark, data_dir)
+    df = applications(spark, data_dir, materialize=True)
     return P.class_density(df, _cardinality_numeric(df), LABEL)
 
 
@@ -202,14 +202,14 @@ def zero_variance_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson r of every ordered pair of numeric features, pairwise-complete rows."""
-    df = applications(spark, data_dir)
+    df = applications(spark, data_dir, materialize=True)
     out = P.pearson_matrix(df, feature_numeric_columns(df))
     return out.orderBy("_pa", "_pb").drop("_pa", "_pb")
 
 
 def correlated_feature_pairs(spark: SparkSession, data_dir: str, bound: float = 0.4) -> DataFrame:
     """Pairs of distinct numeric features with |r| at least ``bound``."""
-    df = applications(spark, data_dir)
+    df = applications(spark, data_dir, materialize=True)
     out = P.pearson_matrix(df, feature_numeric_columns(df))
     return (
         out.where((F.col("_pa") < F.col("_pb")) & F.col("r").isNotNull() & (F.abs("r") >= bound))

@@ -30,9 +30,15 @@ def dedupe_by_key(df: DataFrame, key: list[str]) -> DataFrame:
     return df.dropDuplicates(key)
 
 
-def applications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``account_applications`` with one row per application."""
-    return dedupe_by_key(read_table(spark, data_dir, APPLICATIONS), [ID])
+def applications(spark: SparkSession, data_dir: str, materialize: bool = False) -> DataFrame:
+    """``account_applications`` with one row per application.
+
+    Reports that scan the table several times pass ``materialize=True``: the
+    deduplicated rows are checkpointed once, so the key shuffle is not
+    repeated for every pass.
+    """
+    df = dedupe_by_key(read_table(spark, data_dir, APPLICATIONS), [ID])
+    return df.checkpoint(eager=True) if materialize else df
 
 
 def scored_applications(spark: SparkSession, data_dir: str) -> DataFrame:
