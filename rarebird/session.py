@@ -7,6 +7,7 @@ folder is shared by every executor, so written tables survive executor loss.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -53,17 +54,30 @@ def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
     return sc_dir or None
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; an error if unset."""
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The checkpoint folder of the session, set from ``spark.checkpoint.dir``.
+
+    When the session names none: a local-mode session gets a fresh scratch
+    folder of its own; on a cluster this is an error, because checkpoints
+    must live in a folder every executor shares.
+    """
     value = _configured_checkpoint_dir(spark)
     if not value:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs need a shared folder for "
-            "checkpoints and intermediate tables"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; jobs need a shared folder for "
+                "checkpoints and intermediate tables"
+            )
+        value = tempfile.mkdtemp(prefix="rarebird-checkpoint-")
+        spark.conf.set("spark.checkpoint.dir", value)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(value)
-    return value.rstrip("/")
+    return value
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder named by ``spark.checkpoint.dir`` (see :func:`ensure_checkpoint_dir`)."""
+    return ensure_checkpoint_dir(spark).rstrip("/")
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rarebird.session import ensure_checkpoint_dir, work_path
+
 APPLICATIONS = "account_applications"
 LANDING = "application_landing"
 SCORES = "model_scores"
@@ -21,7 +23,12 @@ LABEL = "fraud_bool"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table ``<data_dir>/<name>.parquet``."""
+    """Read one Parquet table ``<data_dir>/<name>.parquet``.
+
+    Reports checkpoint intermediate results, so reading also makes sure the
+    session has its checkpoint folder.
+    """
+    ensure_checkpoint_dir(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
@@ -34,11 +41,16 @@ def applications(spark: SparkSession, data_dir: str, materialize: bool = False)
     """``account_applications`` with one row per application.
 
     Reports that scan the table several times pass ``materialize=True``: the
-    deduplicated rows are checkpointed once, so the key shuffle is not
-    repeated for every pass.
+    deduplicated rows are written once as a Parquet table in the shared work
+    folder and read back, so the key shuffle is not repeated for every pass
+    and later passes read only the columns they use.
     """
     df = dedupe_by_key(read_table(spark, data_dir, APPLICATIONS), [ID])
-    return df.checkpoint(eager=True) if materialize else df
+    if not materialize:
+        return df
+    path = work_path(spark, "applications")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def scored_applications(spark: SparkSession, data_dir: str) -> DataFrame:
