@@ -182,32 +182,24 @@ def approx_quantiles(long_df: DataFrame, group_cols: Sequence[str], accuracy: in
 
 
 def _moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    aggs = []
-    for i, c in enumerate(columns):
-        v = F.when(present(df, c), F.col(f"`{c}`").cast("double"))
-        aggs += [
-            F.count(v).alias(f"n{i}"),
-            F.avg(v).alias(f"m{i}"),
-            F.stddev_samp(v).alias(f"s{i}"),
-            F.min(v).alias(f"lo{i}"),
-            F.max(v).alias(f"hi{i}"),
-        ]
-    agg = df.agg(*aggs)
-    entries = [
-        (
-            c,
-            [
-                F.lit(i + 1).cast("int"),
-                F.col(f"n{i}").cast("bigint"),
-                F.col(f"m{i}"),
-                F.when(F.col(f"n{i}") > 1, F.col(f"s{i}")),
-                F.col(f"lo{i}"),
-                F.col(f"hi{i}"),
-            ],
-        )
-        for i, c in enumerate(columns)
-    ]
-    return _stack(agg, entries, ["column_name", "_pos", "count", "mean", "std", "min", "max"])
+    """count, mean, sample std, min, max per column from the unpivoted values.
+
+    Five aggregates grouped by column name (combined map-side, one small
+    group per column and task) instead of one very wide aggregate.
+    """
+    names = _rows_to_df(df.sparkSession, [(c, i + 1) for i, c in enumerate(columns)], "column_name string, _pos int")
+    per = numeric_long(df, columns).groupBy("column_name").agg(
+        F.count("value").cast("bigint").alias("count"),
+        F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("_s"),
+        F.min("value").alias("min"),
+        F.max("value").alias("max"),
+    )
+    out = names.join(per, "column_name", "left")
+    return out.select(
+        "column_name", "_pos", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"), "mean",
+        F.when(F.col("count") > 1, F.col("_s")).alias("std"), "min", "max",
+    )
 
 
 def describe_numeric(df: DataFrame, columns: Sequence[str], approx: bool = False, accuracy: int = 10000) -> DataFrame:
