@@ -62,9 +62,13 @@ def distinct_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """HyperLogLog estimate of distinct values per column (2% relative error)."""
+    """HyperLogLog++ estimate of distinct values per column.
+
+    ``rsd`` 0.04 gives 2^10 registers per column: a standard error of about
+    3.3%, inside a 5% allowance, with buffers small enough to merge quickly.
+    """
     df = applications(spark, data_dir)
-    return P.distinct_counts(df, approx=True, rsd=0.02)
+    return P.distinct_counts(df, approx=True, rsd=0.04)
 
 
 def _describe_columns(df: DataFrame) -> list[str]:
