@@ -94,6 +94,57 @@ def categorical_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ordered(P.describe_categorical(df, cols))
 
 
+DESCRIBE_CATEGORICAL_SQL = f"""
+WITH {APPS_CTE},
+names(column_name, pos) AS (VALUES ('payment_type', 1), ('employment_status', 2), ('housing_status', 3),
+                                   ('source', 4), ('device_os', 5), ('user_agent', 6)),
+long AS (
+  SELECT 'payment_type' AS column_name, payment_type AS value FROM apps
+  UNION ALL SELECT 'employment_status', employment_status FROM apps
+  UNION ALL SELECT 'housing_status', housing_status FROM apps
+  UNION ALL SELECT 'source', source FROM apps
+  UNION ALL SELECT 'device_os', device_os FROM apps
+  UNION ALL SELECT 'user_agent', user_agent FROM apps),
+vc AS (SELECT column_name, value, COUNT(*) AS n FROM long WHERE value IS NOT NULL GROUP BY 1, 2),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value) AS rn FROM vc),
+per AS (SELECT column_name, SUM(n) AS cnt, COUNT(*) AS uniq, MAX(CASE WHEN rn = 1 THEN value END) AS top,
+               MAX(CASE WHEN rn = 1 THEN n END) AS freq FROM ranked GROUP BY column_name)
+SELECT names.column_name, COALESCE(cnt, 0)::BIGINT AS count, COALESCE(uniq, 0)::BIGINT AS unique, top,
+       freq::BIGINT AS freq
+FROM names LEFT JOIN per USING (column_name)
+"""
+
+# Double columns of the applications: NaN counts as missing only there.
+DOUBLE_COLUMNS = (
+    "income", "name_email_similarity", "days_since_request", "intended_balcon_amount", "velocity_6h",
+    "velocity_24h", "velocity_4w", "proposed_credit_limit", "session_length_in_minutes",
+)
+
+MISSING_COUNTS_SQL = f"""
+WITH {APPS_CTE},
+wide AS (SELECT fraud_bool AS _label, COLUMNS(*)::VARCHAR FROM apps),
+long AS (FROM wide UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(* EXCLUDE (_label)))))
+SELECT column_name,
+  COUNT(*) FILTER (WHERE v IS NULL OR (v = 'nan' AND column_name IN {tuple(DOUBLE_COLUMNS)}))::BIGINT AS missing,
+  COUNT(*) FILTER (WHERE _label = 0 AND (v IS NULL OR (v = 'nan' AND column_name IN {tuple(DOUBLE_COLUMNS)})))::BIGINT
+    AS missing_legit,
+  COUNT(*) FILTER (WHERE _label = 1 AND (v IS NULL OR (v = 'nan' AND column_name IN {tuple(DOUBLE_COLUMNS)})))::BIGINT
+    AS missing_fraud
+FROM long GROUP BY column_name
+"""
+
+
+DISTINCT_COUNTS_SQL = f"""
+WITH {APPS_CTE},
+wide AS (SELECT COLUMNS(*)::VARCHAR FROM apps),
+long AS (FROM wide UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(*))))
+SELECT column_name,
+  COUNT(DISTINCT v) FILTER (WHERE NOT (v = 'nan' AND column_name IN {tuple(DOUBLE_COLUMNS)}))::BIGINT
+    AS distinct_values
+FROM long GROUP BY column_name
+"""
+
+
 VALUE_COUNT_COLUMNS = (
     LABEL, "device_distinct_emails_8w", "payment_type", "employment_status", "housing_status", "source", "device_os",
 )

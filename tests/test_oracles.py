@@ -13,6 +13,9 @@ CASES = [
     ("table_shape", P.table_shapes, P.TABLE_SHAPE_SQL),
     ("value_counts", P.label_and_category_counts, P.VALUE_COUNTS_SQL),
     ("class_balance", P.class_balances, P.CLASS_BALANCE_SQL),
+    ("describe_categorical", P.categorical_summary, P.DESCRIBE_CATEGORICAL_SQL),
+    ("missing_counts", P.missing_value_counts, P.MISSING_COUNTS_SQL),
+    ("distinct_counts", P.distinct_value_counts, P.DISTINCT_COUNTS_SQL),
     ("dedupe_applications", P.deduplicated_applications, P.DEDUPE_SQL),
     ("drop_negative_rows", P.without_negative_device_emails, P.DROP_NEGATIVE_SQL),
     ("roc_curve", E.roc_curves, E.ROC_CURVE_SQL),
