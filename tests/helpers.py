@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
 
 
 def _norm(v):
@@ -21,13 +20,6 @@ def _norm(v):
     return v
 
 
-def rows_of(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    out = []
-    for rec in df[columns].itertuples(index=False):
-        out.append(tuple(_norm(None if (isinstance(x, float) and pd.isna(x) and not math.isnan(x)) else x) for x in rec))
-    return sorted(out, key=repr)
-
-
 def spark_rows(sdf, columns=None) -> list[tuple]:
     columns = columns or sdf.columns
     recs = [tuple(_norm(r[c]) for c in columns) for r in sdf.collect()]
