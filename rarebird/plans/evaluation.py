@@ -55,6 +55,22 @@ chosen AS (
 )"""
 
 
+# Confusion counts at the default cut and exact AUC per model, over `scored`.
+COUNTS_AUC_CTE = """
+c AS (SELECT model_name,
+  COUNT(*) FILTER (WHERE fraud_bool <> 1 AND NOT score > 0.5) AS tn,
+  COUNT(*) FILTER (WHERE fraud_bool <> 1 AND score > 0.5) AS fp,
+  COUNT(*) FILTER (WHERE fraud_bool = 1 AND NOT score > 0.5) AS fn,
+  COUNT(*) FILTER (WHERE fraud_bool = 1 AND score > 0.5) AS tp FROM scored GROUP BY 1),
+rk AS (SELECT model_name, fraud_bool, rank() OVER (PARTITION BY model_name ORDER BY score) AS r,
+              COUNT(*) OVER (PARTITION BY model_name, score) AS t FROM scored),
+auc AS (SELECT model_name,
+  CASE WHEN MAX(c.tp + c.fn) > 0 AND MAX(c.tn + c.fp) > 0 THEN
+    (SUM(CASE WHEN fraud_bool = 1 THEN r + (t - 1) / 2.0 ELSE 0 END)
+     - MAX(c.tp + c.fn) * (MAX(c.tp + c.fn) + 1) / 2.0) / (MAX(c.tp + c.fn) * MAX(c.tn + c.fp)) END AS roc_auc
+  FROM rk JOIN c USING (model_name) GROUP BY model_name)"""
+
+
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored_applications(spark, data_dir)
 
@@ -174,6 +190,23 @@ def classification_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.classification_report(_default_confusion(_scored(spark, data_dir)), G)
 
 
+CLASSIFICATION_REPORT_SQL = f"""WITH {SCORED_CTE},{COUNTS_AUC_CTE},
+r AS (SELECT model_name, tn, fp, fn, tp,
+   CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0.0 END AS p1, CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0.0 END AS r1,
+   CASE WHEN tn + fn > 0 THEN tn / (tn + fn) ELSE 0.0 END AS p0, CASE WHEN tn + fp > 0 THEN tn / (tn + fp) ELSE 0.0 END AS r0,
+   tp + fn AS s1, tn + fp AS s0, tn + fp + fn + tp AS tot FROM c),
+f AS (SELECT *, CASE WHEN p1 + r1 > 0 THEN 2 * p1 * r1 / (p1 + r1) ELSE 0.0 END AS f1_1,
+                CASE WHEN p0 + r0 > 0 THEN 2 * p0 * r0 / (p0 + r0) ELSE 0.0 END AS f1_0 FROM r)
+SELECT model_name, '0' AS label, p0 AS precision, r0 AS recall, f1_0 AS f1, s0::BIGINT AS support FROM f
+UNION ALL SELECT model_name, '1', p1, r1, f1_1, s1::BIGINT FROM f
+UNION ALL SELECT model_name, 'accuracy', NULL, NULL, CASE WHEN tot > 0 THEN (tp + tn) / tot ELSE 0.0 END, tot::BIGINT FROM f
+UNION ALL SELECT model_name, 'macro avg', (p0 + p1) / 2, (r0 + r1) / 2, (f1_0 + f1_1) / 2, tot::BIGINT FROM f
+UNION ALL SELECT model_name, 'weighted avg', CASE WHEN tot > 0 THEN (p0 * s0 + p1 * s1) / tot ELSE 0.0 END,
+  CASE WHEN tot > 0 THEN (r0 * s0 + r1 * s1) / tot ELSE 0.0 END,
+  CASE WHEN tot > 0 THEN (f1_0 * s0 + f1_1 * s1) / tot ELSE 0.0 END, tot::BIGINT FROM f
+"""
+
+
 def classifier_evaluations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model at the default cut and at the 5%-FPR threshold, with its AUC."""
     scored = _scored(spark, data_dir)
@@ -193,6 +226,28 @@ def classifier_evaluations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+EVALUATE_CLASSIFIER_SQL = f"""WITH {CHOSEN_CTE},{COUNTS_AUC_CTE},
+flags AS (
+  SELECT s.model_name, 'default' AS setting, 0.5 AS threshold, s.fraud_bool,
+         CASE WHEN s.score > 0.5 THEN 1 ELSE 0 END AS pred FROM scored s
+  UNION ALL
+  SELECT s.model_name, 'target', ch.threshold, s.fraud_bool,
+         CASE WHEN ch.threshold IS NOT NULL AND s.score >= ch.threshold THEN 1 ELSE 0 END
+  FROM scored s LEFT JOIN chosen ch USING (model_name)),
+k AS (SELECT model_name, setting, threshold,
+  COUNT(*) FILTER (WHERE fraud_bool <> 1 AND pred = 0) AS tn, COUNT(*) FILTER (WHERE fraud_bool <> 1 AND pred = 1) AS fp,
+  COUNT(*) FILTER (WHERE fraud_bool = 1 AND pred = 0) AS fn, COUNT(*) FILTER (WHERE fraud_bool = 1 AND pred = 1) AS tp
+  FROM flags GROUP BY 1, 2, 3),
+m AS (SELECT *, CASE WHEN fp + tn > 0 THEN fp / (fp + tn) ELSE 0.0 END AS fpr,
+  CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0.0 END AS precision,
+  CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0.0 END AS recall FROM k)
+SELECT m.model_name, setting, threshold, tn::BIGINT AS tn, fp::BIGINT AS fp, fn::BIGINT AS fn, tp::BIGINT AS tp, fpr,
+  precision, recall, CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) ELSE 0.0 END AS f1,
+  auc.roc_auc
+FROM m LEFT JOIN auc USING (model_name)
+"""
+
+
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC-AUC, default recall and 5%-FPR recall per model in long form, best first."""
     scored = _scored(spark, data_dir)
@@ -212,6 +267,18 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return long_df.select("model_name", "metric", "value", "rank")
 
 
+MODEL_COMPARISON_SQL = f"""WITH {CHOSEN_CTE},{COUNTS_AUC_CTE},
+w AS (SELECT c.model_name, auc.roc_auc,
+        CASE WHEN c.tp + c.fn > 0 THEN c.tp / (c.tp + c.fn) ELSE 0.0 END AS default_recall,
+        COALESCE(ch.recall, 0.0) AS target_recall
+      FROM c LEFT JOIN auc USING (model_name) LEFT JOIN chosen ch USING (model_name)),
+rw AS (SELECT *, CAST(row_number() OVER (ORDER BY target_recall DESC, model_name) AS INTEGER) AS rank FROM w)
+SELECT model_name, 'roc_auc' AS metric, roc_auc AS value, rank FROM rw
+UNION ALL SELECT model_name, 'default_recall', default_recall, rank FROM rw
+UNION ALL SELECT model_name, 'target_recall', target_recall, rank FROM rw
+"""
+
+
 # --------------------------------------------------------------- tuning trials
 
 

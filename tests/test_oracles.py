@@ -25,6 +25,9 @@ CASES = [
     ("apply_threshold", E.flagged_applications, E.APPLY_THRESHOLD_SQL),
     ("confusion_matrix", E.confusion_matrices, E.CONFUSION_SQL),
     ("binary_metrics", E.binary_metric_table, E.BINARY_METRICS_SQL),
+    ("classification_report", E.classification_reports, E.CLASSIFICATION_REPORT_SQL),
+    ("evaluate_classifier", E.classifier_evaluations, E.EVALUATE_CLASSIFIER_SQL),
+    ("model_comparison_report", E.model_comparison, E.MODEL_COMPARISON_SQL),
     ("fold_summary", E.trial_fold_summary, E.FOLD_SUMMARY_SQL),
     ("search_leaderboard", E.search_leaderboards, E.SEARCH_LEADERBOARD_SQL),
     ("sample_rows", R.sampled_applications, R.SAMPLE_ROWS_SQL),
