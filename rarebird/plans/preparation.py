@@ -63,6 +63,20 @@ def applications_stratified_split(spark: SparkSession, data_dir: str) -> DataFra
     return S.stratified_split(df, ID, LABEL, 0.25, SEED)
 
 
+STRATIFIED_SPLIT_SQL = f"""WITH {APPS_CTE},
+tot AS (SELECT COUNT(*) AS n, ceil(0.25 * COUNT(*)) AS nt FROM apps),
+cls AS (SELECT fraud_bool, COUNT(*) AS nc FROM apps GROUP BY 1),
+q AS (SELECT fraud_bool, nt * nc / n AS ex, floor(nt * nc / n) AS fl FROM cls CROSS JOIN tot),
+extra AS (SELECT (SELECT nt FROM tot) - SUM(fl) AS k FROM q),
+quota AS (SELECT fraud_bool, fl + CASE WHEN row_number() OVER (ORDER BY ex - fl DESC, CAST(fraud_bool AS VARCHAR))
+                                      <= (SELECT k FROM extra) THEN 1 ELSE 0 END AS quota FROM q),
+r AS (SELECT application_id, fraud_bool, row_number() OVER (PARTITION BY fraud_bool
+        ORDER BY {uniform_sql('application_id', SEED, 'stratified_split')}, application_id) AS rn FROM apps)
+SELECT application_id, fraud_bool, CASE WHEN rn <= quota THEN 'test' ELSE 'train' END AS part
+FROM r JOIN quota USING (fraud_bool)
+"""
+
+
 def applications_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five shuffled folds with per-class sizes within one of each other."""
     df = applications(spark, data_dir).select(ID, LABEL)

@@ -33,6 +33,7 @@ CASES = [
     ("sample_rows", R.sampled_applications, R.SAMPLE_ROWS_SQL),
     ("stratified_sample", R.stratified_applications_sample, R.STRATIFIED_SAMPLE_SQL),
     ("train_test_split", R.applications_train_test, R.TRAIN_TEST_SPLIT_SQL),
+    ("stratified_split", R.applications_stratified_split, R.STRATIFIED_SPLIT_SQL),
     ("stratified_kfold", R.applications_folds, R.STRATIFIED_KFOLD_SQL),
     ("random_undersample", R.undersampled_applications, R.RANDOM_UNDERSAMPLE_SQL),
     ("string_index", R.category_vocabulary, R.STRING_INDEX_SQL),
