@@ -4,7 +4,7 @@ The schema decides the roles: string columns are categorical, numeric
 columns numeric, anything else is skipped.  Statistics (vocabularies,
 minimum/maximum, mean/std) come from one aggregate pass and are applied in a
 single ``select``, so a transform is a narrow, codegen-friendly projection.
-The reference pipeline (index → one-hot → assemble → scale → assemble) is
+The classic pipeline (index → one-hot → assemble → scale → assemble) is
 also offered as a Spark ML ``Pipeline`` that can be saved and reloaded.
 """
 

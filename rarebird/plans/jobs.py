@@ -283,7 +283,7 @@ def unique_names(names: list[str]) -> list[str]:
 
 
 def final_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reference's final model, evaluated on its untouched hold-out at 5% FPR."""
+    """The final fraud model (NearMiss, hold-out, SMOTE-NC, boosted trees) at 5% FPR on its hold-out."""
     base = work_path(spark, "final")
     return final_model(applications(spark, data_dir, materialize=True), f"{base}/model", f"{base}/x_test")
 

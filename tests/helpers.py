@@ -45,7 +45,7 @@ def assert_same(a: list[tuple], b: list[tuple], rel: float = 1e-6):
 
 
 def brute_force_knn(qid, qx, cid, cx, k: int, exclude_self: bool = True) -> list[tuple]:
-    """Reference neighbours by a full sort: ``(query_id, rank, neighbour_id, distance)``."""
+    """Neighbours by a full sort: ``(query_id, rank, neighbour_id, distance)``."""
     import numpy as np
 
     out = []

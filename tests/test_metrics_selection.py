@@ -100,7 +100,7 @@ def test_scaling_and_vocabulary(spark):
     assert vocab == {"b": 0, "a": 1, "c": 2}
 
 
-def _mi_reference(x, y, k=3):
+def _mi_by_sorting(x, y, k=3):
     """Kraskov-style estimate by full sorting, for comparison."""
     from math import log
 
@@ -122,14 +122,14 @@ def _mi_reference(x, y, k=3):
     return max(0.0, psi(n) + np.mean([psi(v) for v in kc]) - np.mean([psi(v) for v in nc]) - np.mean([psi(v) for v in m]))
 
 
-def test_mutual_information_matches_reference(spark):
+def test_mutual_information_matches_sorting(spark):
     rng = np.random.default_rng(5)
     y = (rng.random(400) < 0.3).astype(int)
     x = rng.normal(size=400) + 1.5 * y
     rows = [("f", i, int(y[i]), float(x[i])) for i in range(400)]
     df = spark.createDataFrame(rows, "feature string, id long, label int, x double")
     got = X.mutual_information(df, "label", k=3).collect()[0]["mutual_info"]
-    assert got == pytest.approx(_mi_reference(x, y), abs=1e-6)
+    assert got == pytest.approx(_mi_by_sorting(x, y), abs=1e-6)
     assert got > 0.05
     assert math.isfinite(got)
 
@@ -143,4 +143,4 @@ def test_mutual_information_small_buckets(spark, monkeypatch):
     df = spark.createDataFrame([("f", i, int(y[i]), float(x[i])) for i in range(300)],
                                "feature string, id long, label int, x double")
     got = X.mutual_information(df, "label", k=3).collect()[0]["mutual_info"]
-    assert got == pytest.approx(_mi_reference(x, y), abs=1e-6)
+    assert got == pytest.approx(_mi_by_sorting(x, y), abs=1e-6)

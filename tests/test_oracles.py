@@ -1,4 +1,4 @@
-"""Each query against its reference SQL run on DuckDB over the same tables (sf0.01)."""
+"""Each query against a SQL statement of the same result, run on DuckDB over the same tables (sf0.01)."""
 
 from __future__ import annotations
 
@@ -41,7 +41,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, duck, name, query, sql):
+def test_matches_sql_statement(spark, sf001, duck, name, query, sql):
     df = query(spark, sf001)
     cols = [c for c in df.columns if c not in ("submitted_at", "loaded_at", "params")]
     assert_same(spark_rows(df, cols), duck_rows(duck, sql, cols))
