@@ -232,6 +232,20 @@ def cardinality_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.roles_by_cardinality(df, cols)
 
 
+ROLES_BY_CARDINALITY_SQL = f"""
+WITH {APPS_CTE},
+wide AS (SELECT COLUMNS(* EXCLUDE (application_id, branch_id, user_agent, submitted_at, loaded_at, fraud_bool))::VARCHAR
+         FROM apps),
+long AS (FROM wide UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(*)))),
+d AS (SELECT column_name,
+        COUNT(DISTINCT v) FILTER (WHERE NOT (v = 'nan' AND column_name IN {tuple(DOUBLE_COLUMNS)})) AS dv
+      FROM long GROUP BY column_name)
+SELECT column_name, dv::BIGINT AS distinct_values,
+  CASE WHEN dv >= 10 THEN 'numeric' WHEN dv >= 2 THEN 'categorical' ELSE 'constant' END AS role
+FROM d
+"""
+
+
 def _cardinality_numeric(df: DataFrame) -> list[str]:
     cols = [c for c in df.columns if c not in CARDINALITY_EXCLUDED]
     return P.numeric_by_cardinality(df, cols)

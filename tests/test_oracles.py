@@ -16,6 +16,7 @@ CASES = [
     ("describe_categorical", P.categorical_summary, P.DESCRIBE_CATEGORICAL_SQL),
     ("missing_counts", P.missing_value_counts, P.MISSING_COUNTS_SQL),
     ("distinct_counts", P.distinct_value_counts, P.DISTINCT_COUNTS_SQL),
+    ("roles_by_cardinality", P.cardinality_roles, P.ROLES_BY_CARDINALITY_SQL),
     ("dedupe_applications", P.deduplicated_applications, P.DEDUPE_SQL),
     ("drop_negative_rows", P.without_negative_device_emails, P.DROP_NEGATIVE_SQL),
     ("roc_curve", E.roc_curves, E.ROC_CURVE_SQL),
