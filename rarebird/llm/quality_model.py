@@ -101,6 +101,25 @@ def score_quality(documents: DataFrame, labels: DataFrame, training: Column | No
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
+def good_documents(documents: DataFrame, labels: DataFrame, most_rows: int = TRAINING_ROWS) -> DataFrame:
+    """The documents that the classifier predicts to be good, with all their columns.
+
+    It learns from all labelled documents, or the ``most_rows`` of smallest hash of the
+    id.  Texts without words score like others of their kind; without labels all stay.
+    """
+    known = labels.select(F.col("doc_id").alias("_id"), F.col("quality").alias("label")).dropna().dropDuplicates(["_id"])
+    sample = F.broadcast(known.orderBy(F.xxhash64("_id"), "_id").limit(most_rows))
+    taught = documents.select("doc_id", "text").join(sample, F.col("doc_id") == F.col("_id"))
+    model = fit_quality(with_features(taught), most_rows)
+    if not model.tables or not any(table.any() for table in model.tables) and model.base >= 0:
+        return documents
+
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(model.scores(text_features(texts)))
+
+    return documents.where(F.arrow_udf(score, "double")("text") >= THRESHOLD)
+
+
 def held_out(remainder: int, folds: int) -> Column:
     """Documents whose CRC-32 of the id leaves this remainder; a null id is never held out."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == remainder, F.lit(False))
