@@ -2,8 +2,9 @@
 
 Counts over a whole corpus often need only so many cells: a histogram of token ids,
 a sketch of frequencies, a gradient.  Each task fills one array and sends it in
-pieces; pieces are added in two steps, so no task receives more than the square root
-of the number of tasks, and the driver receives one array of the fixed size.
+pieces, in the narrowest type that holds them.  Pieces are added in two steps, so no
+task receives more than the square root of the number of tasks, and the driver
+receives one array of the fixed size.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 PIECE = 1 << 16
-_SCHEMA = "piece int, part int, cells binary"
+_SCHEMA = "piece int, part int, kind string, cells binary"
 
 
 def summed(df: DataFrame, fill: Callable[[Iterable[pa.RecordBatch]], np.ndarray], cells: int, dtype: str) -> np.ndarray:
@@ -29,25 +30,30 @@ def summed(df: DataFrame, fill: Callable[[Iterable[pa.RecordBatch]], np.ndarray]
         for piece in range(math.ceil(cells / PIECE)):
             values = table[piece * PIECE : (piece + 1) * PIECE]
             if values.any():
+                if values.dtype.kind in "iu" and values.min() >= 0:
+                    values = values.astype(np.min_scalar_type(values.max()))
                 yield pa.RecordBatch.from_pydict(
-                    {"piece": pa.array([piece], pa.int32()), "part": pa.array([part], pa.int32()), "cells": pa.array([values.tobytes()], pa.binary())}
+                    {
+                        "piece": pa.array([piece], pa.int32()), "part": pa.array([part], pa.int32()), "kind": pa.array([values.dtype.str]),
+                        "cells": pa.array([values.tobytes()], pa.binary()),
+                    }
                 )
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, keys = None, None
         for batch in batches:
-            for cell in batch["cells"]:
-                values = np.frombuffer(cell.as_buffer(), dtype=dtype)
-                total = values.copy() if total is None else total + values
+            for kind, cell in zip(batch["kind"].to_pylist(), batch["cells"], strict=True):
+                values = np.frombuffer(cell.as_buffer(), dtype=kind)
+                total = values.astype(dtype) if total is None else total + values.astype(dtype)
             keys = keys or {"piece": batch["piece"][:1], "part": batch["part"][:1]}
         if total is not None:
-            yield pa.RecordBatch.from_pydict(keys | {"cells": pa.array([total.tobytes()], pa.binary())})
+            yield pa.RecordBatch.from_pydict(keys | {"kind": pa.array([total.dtype.str]), "cells": pa.array([total.tobytes()], pa.binary())})
 
     pieces = df.mapInArrow(partial, _SCHEMA)
     width = max(1, math.isqrt(df.rdd.getNumPartitions()))
-    first = pieces.selectExpr("piece", f"part % {width} AS part", "cells").groupBy("piece", "part").applyInArrow(add, _SCHEMA)
+    first = pieces.selectExpr("piece", f"part % {width} AS part", "kind", "cells").groupBy("piece", "part").applyInArrow(add, _SCHEMA)
     total = np.zeros(cells, dtype=dtype)
-    for row in first.selectExpr("piece", "0 AS part", "cells").groupBy("piece").applyInArrow(add, _SCHEMA).collect():
+    for row in first.selectExpr("piece", "0 AS part", "kind", "cells").groupBy("piece").applyInArrow(add, _SCHEMA).collect():
         values = np.frombuffer(row.cells, dtype=dtype)
         total[row.piece * PIECE : row.piece * PIECE + len(values)] = values
     return total

@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rarebird.llm.components import connected_components
@@ -30,8 +30,9 @@ from rarebird.session import work_path
 from rarebird.sources.tables import read_table
 
 CELLS = 1 << 22  # of the frequency table that orders n-grams
-SKETCH = 16  # longs
+SKETCH = 8  # longs
 WANTED_BITS = 26
+BROADCAST_SETS = 100_000
 _SET = ["n", "sig1", "sig2"]
 _BITS = [f"bits{i}" for i in range(SKETCH)]
 
@@ -113,6 +114,15 @@ def _similar(shared: Column, total: Column, percent: int) -> Column:
     return (100 + percent) * shared >= percent * total
 
 
+def _with_partners(lists: DataFrame, percent: int) -> DataFrame:
+    """The entries that have another entry of similar size under their n-gram."""
+    by_size = Window.partitionBy("shingle").orderBy("n")
+    return (
+        lists.withColumns({"_under": F.lag("n").over(by_size), "_over": F.lead("n").over(by_size)})
+        .where((100 * F.col("_under") >= percent * F.col("n")) | (100 * F.col("n") >= percent * F.col("_over"))).drop("_under", "_over")
+    )
+
+
 def _possible(percent: int) -> Column:
     """Can sets ``x`` and ``y`` be similar?  Bits in which their sketches differ are members that only one has."""
     apart = sum((F.bit_count(F.col(f"x.{b}").bitwiseXOR(F.col(f"y.{b}"))) for b in _BITS), F.lit(0))
@@ -123,7 +133,8 @@ def _possible(percent: int) -> Column:
 def _verified(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs ``a, b`` of nodes whose full sets are similar."""
     pairs = pairs.checkpoint()
-    wanted = nodes.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node").select("node", "doc_id", *_SET).checkpoint()
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    wanted = nodes.join(ends, "node").select("node", "doc_id", *_SET).checkpoint()
     # A fixed number of bits says which documents may be wanted, so that only theirs are cut into n-grams.
     bit = F.xxhash64(F.coalesce("doc_id", F.lit(-1))).bitwiseAND((1 << WANTED_BITS) - 1)
     bits = (
@@ -145,12 +156,12 @@ def _verified(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, size: in
 
     known = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").select(bit.alias("bit"), "text")
     read = known.mapInArrow(sets, ", ".join(f"{c} long" for c in _SET) + ", members array<long>")
-    full = read.join(wanted.drop("doc_id"), _SET).dropDuplicates(["node"]).select("node", "n", "members").checkpoint()
-    both = (
-        pairs.join(full.select(F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("members").alias("of_a")), "a")
-        .join(full.select(F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("members").alias("of_b")), "b")
-    )
-    return both.where(_similar(F.size(F.array_intersect("of_a", "of_b")), F.col("n_a") + F.col("n_b"), percent)).select("a", "b").checkpoint()
+    small = F.broadcast if max(pairs.count(), wanted.count()) <= BROADCAST_SETS else (lambda df: df)
+    full = read.join(small(wanted.drop("doc_id")), _SET).select("node", "n", "members").checkpoint()
+    first = full.join(small(pairs), F.col("node") == F.col("a")).select("a", "b", F.col("n").alias("n_a"), F.col("members").alias("of_a"))
+    second = full.join(small(pairs.select(F.col("b").alias("node")).distinct()), "node").select(F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("members").alias("of_b"))
+    shared = F.size(F.array_intersect("of_a", "of_b"))
+    return first.join(second, "b").where(_similar(shared, F.col("n_a") + F.col("n_b"), percent)).select("a", "b").distinct().checkpoint()
 
 
 def similar_documents(documents: DataFrame, size: int = 4, percent: int = 85) -> DataFrame:
@@ -167,20 +178,25 @@ def similar_documents(documents: DataFrame, size: int = 4, percent: int = 85) ->
     _index(documents, size, percent, _frequency_classes(documents, size)).write.parquet(path)
     index = documents.sparkSession.read.parquet(path)
     classes = index.where("n > 0").groupBy(*_SET).agg(F.min("row").alias("node"), F.min("doc_id").alias("least_id"), F.count(F.lit(1)).alias("copies")).checkpoint()
-    nodes = index.join(classes.select(F.col("node").alias("row"), "node", "copies"), "row").select("node", "doc_id", *_SET, *_BITS, "copies", "rare")
-    sets = f"{path}-nodes"
-    nodes.write.parquet(sets)
-    nodes = documents.sparkSession.read.parquet(sets)
-
+    # An entry whose neighbours by size are both too far has no partner in its list.  That
+    # drops most entries, and all entries of equal sets but one go next.
+    lists = _with_partners(index.select("row", "n", F.posexplode("rare").alias("place", "shingle")), percent)
+    lists = lists.join(classes.select(F.col("node").alias("row"), "copies"), "row")
     # The pivot of a list is its set with most copies, then the first; both in one number.
-    rank = F.shiftleft(F.lit(40) - F.least(F.floor(F.log2("copies")), F.lit(40)).cast("long"), 57).bitwiseOR(F.col("node"))
-    lists = nodes.select("node", rank.alias("rank"), F.posexplode("rare").alias("place", "shingle")).repartition("shingle")
-    pivots = lists.groupBy("shingle").agg(F.min("rank").alias("pivot"), F.count(F.lit(1)).alias("length")).where("length > 1")
-    shared = lists.join(pivots, "shingle").select("shingle", "node", "place", F.col("pivot").bitwiseAND((1 << 57) - 1).alias("pivot")).checkpoint()
+    rank = F.shiftleft(F.lit(40) - F.least(F.floor(F.log2("copies")), F.lit(40)).cast("long"), 57).bitwiseOR(F.col("row"))
+    pivot = F.min(F.struct(rank.alias("rank"), "n", "place")).over(Window.partitionBy("shingle"))
+    shared = (
+        _with_partners(lists, percent).withColumn("first", pivot)
+        .select("shingle", F.col("row").alias("node"), "n", "place", F.col("first.rank").bitwiseAND((1 << 57) - 1).alias("pivot"), F.col("first.n").alias("pivot_n"), F.col("first.place").alias("pivot_place"))
+        .checkpoint()
+    )
 
+    nodes = index.join(classes.select(F.col("node").alias("row"), "node"), "row").select("node", "doc_id", *_SET, *_BITS).checkpoint()
     sketches = nodes.select("node", "n", *_BITS)
     x, y = sketches.alias("x"), sketches.alias("y")
-    stars = shared.where("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
+    reach = F.least("place", "pivot_place") + F.least(F.col("n") - F.col("place"), F.col("pivot_n") - F.col("pivot_place"))
+    near = _similar(F.least(reach, "n", "pivot_n"), F.col("n") + F.col("pivot_n"), percent)
+    stars = shared.where("node <> pivot").where(near).select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
     stars = stars.join(x, F.col("a") == F.col("x.node")).join(y, F.col("b") == F.col("y.node")).where(_possible(percent)).select("a", "b")
     linked = _verified(stars, nodes, documents, size, percent)
 
@@ -188,7 +204,7 @@ def similar_documents(documents: DataFrame, size: int = 4, percent: int = 85) ->
     label = linked.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("label"))
     pivot_label = linked.select(F.col("b").alias("node"), F.col("b").alias("label")).distinct()
     labels = pivot_label.union(label.join(pivot_label, "node", "left_anti"))
-    members = shared.join(sketches, "node").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")).checkpoint()
+    members = shared.select("shingle", "node", "place", "pivot").join(sketches, "node").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")).checkpoint()
     x, y = members.where("label <> pivot").alias("x"), members.alias("y")
     reach = F.least("x.place", "y.place") + F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"))
     apart = (F.col("x.label") != F.col("y.label")) & ((F.col("x.node") < F.col("y.node")) | (F.col("y.label") == F.col("y.pivot"))) & (F.col("y.node") != F.col("y.pivot"))
@@ -213,8 +229,6 @@ def one_of_each(documents: DataFrame, size: int = 5, percent: int = 80) -> DataF
     Of rows with equal id and text one stays.  Rows without an id stay, but for equal texts.
     """
     others = similar_documents(documents, size, percent).where("doc_id <> component_id").select("doc_id").distinct()
-    from pyspark.sql import Window
-
     copy = F.row_number().over(Window.partitionBy("doc_id", F.xxhash64("text")).orderBy(F.lit(0)))
     return documents.join(others, "doc_id", "left_anti").select(documents.columns).withColumn("_copy", copy).where("_copy = 1").drop("_copy")
 
