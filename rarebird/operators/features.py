@@ -73,11 +73,32 @@ def indicator_exprs(levels: dict[str, list[str]]) -> list[tuple[str, Column]]:
     ]
 
 
+def unique_names(names: Sequence[str]) -> list[str]:
+    """Number the names that differ from an earlier one only by case: ``a_X, a_x`` gives ``a_X, a_x__2``.
+
+    A number already taken by another name is passed over.
+    """
+    taken = {n.lower() for n in names}
+    seen: set[str] = set()
+    out = []
+    for name in names:
+        new, number = name, 2
+        while new.lower() in seen or (new != name and new.lower() in taken):
+            new, number = f"{name}__{number}", number + 1
+        seen.add(new.lower())
+        out.append(new)
+    return out
+
+
 def dummy_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace string columns by 0/1 indicators ``<column>_<value>``, placed last."""
-    levels = sorted_levels(df, columns)
-    keep = [F.col(f"`{c}`") for c in df.columns if c not in set(columns)]
-    return df.select(*keep, *[e.alias(n) for n, e in indicator_exprs(levels)])
+    """Replace string columns by 0/1 indicators ``<column>_<value>``, placed last.
+
+    Names that would differ only by case are numbered, as Spark treats them as equal.
+    """
+    indicators = indicator_exprs(sorted_levels(df, columns))
+    kept = [c for c in df.columns if c not in set(columns)]
+    names = unique_names([*kept, *[n for n, _ in indicators]])[len(kept) :]
+    return df.select(*[F.col(f"`{c}`") for c in kept], *[e.alias(n) for n, (_, e) in zip(names, indicators)])
 
 
 # ------------------------------------------------------------------ scaling

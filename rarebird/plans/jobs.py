@@ -19,7 +19,7 @@ from rarebird.operators import metrics as M
 from rarebird.operators import resample as RS
 from rarebird.operators import sampling as S
 from rarebird.operators import trees as TR
-from rarebird.operators.features import encode, feature_pipeline
+from rarebird.operators.features import encode, feature_pipeline, unique_names
 from rarebird.plans.training import BOOST_DEPTHWISE, EXCLUDE, FINAL_BOOST
 from rarebird.session import work_path
 from rarebird.sources.landing import parse_landing
@@ -89,8 +89,8 @@ def feature_engineering_run(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ training
 
 
-def _points_for_distance(df: DataFrame) -> DataFrame:
-    # Distances need finite coordinates: missing features count as 0.
+def _filled_points(df: DataFrame) -> DataFrame:
+    # Missing features count as 0, in distances and in every model fitted on them.
     return df.withColumn("features", F.transform("features", lambda x: F.when(F.isnan(x), F.lit(0.0)).otherwise(x)))
 
 
@@ -116,7 +116,7 @@ def train_boosting(
 ) -> tuple[TR.Ensemble, DataFrame]:
     """Sample, rebalance with ADASYN, fit (or continue) boosting, save; report on the sampled real rows."""
     sample = S.sample_rows(encoded_rows, ID, sample_frac, seed, purpose=f"train_sample_{seed}")
-    sample = _points_for_distance(sample).checkpoint(eager=True)
+    sample = _filled_points(sample).checkpoint(eager=True)
     before = S.class_counts(sample, LABEL)
     resampled = RS.adasyn(sample.select(ID, LABEL, "features"), ID, LABEL, ratio=ratio, k=5, seed=seed)
     resampled = resampled.select(F.col("row_id").alias(ID), LABEL, "features").checkpoint(eager=True)
@@ -163,7 +163,7 @@ def score_applications(
         raise ValueError(f"no saved feature transform at {transform_path}: {exc}") from exc
     model = TR.load_ensemble(spark, model_path)
     keep = keep or [ID]
-    enc = encode(transform, new_rows, keep)
+    enc = _filled_points(encode(transform, new_rows, keep))
     scored = TR.score_ensembles(enc, {0: model}, keep=keep)
     return scored.withColumn("prediction", M.flag(F.col("score")))
 
@@ -177,7 +177,7 @@ def landing_scorer(spark: SparkSession, transform_path: str, model_path: str):
     model = TR.load_ensemble(spark, model_path)
 
     def score(rows: DataFrame) -> DataFrame:
-        enc = encode(transform, rows, [ID])
+        enc = _filled_points(encode(transform, rows, [ID]))
         out = TR.score_ensembles(enc, {0: model}, keep=[ID])
         return out.withColumn("prediction", M.flag(F.col("score"))).select(ID, "score", "prediction")
 
@@ -271,17 +271,6 @@ def final_model(
     )
 
 
-def unique_names(names: list[str]) -> list[str]:
-    """Suffix names that collide case-insensitively (``a_X``, ``a_x`` → ``a_X``, ``a_x__2``)."""
-    seen: dict[str, int] = {}
-    out = []
-    for n in names:
-        key = n.lower()
-        seen[key] = seen.get(key, 0) + 1
-        out.append(n if seen[key] == 1 else f"{n}__{seen[key]}")
-    return out
-
-
 def final_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final fraud model (NearMiss, hold-out, SMOTE-NC, boosted trees) at 5% FPR on its hold-out."""
     base = work_path(spark, "final")

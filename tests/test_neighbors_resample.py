@@ -105,3 +105,26 @@ def test_adasyn_counts(spark, cloud):
     g = int(np.floor(0.3 * 275 - 25))
     total = sum(r["count"] for r in synth)
     assert abs(total - g) <= 25
+
+
+def test_many_tied_candidates_rank_by_id(spark):
+    import numpy as np
+
+    from rarebird.operators.neighbors import topk_block
+
+    ids = np.random.default_rng(0).permutation(200)
+    idx, dist = topk_block(np.zeros((1, 3)), np.array([-1]), np.ones((200, 3)), ids, 5, True)
+    assert ids[idx[0]].tolist() == [0, 1, 2, 3, 4]
+    assert np.allclose(dist, np.sqrt(3))
+
+
+def test_indicator_names_that_differ_by_case_stay_apart(spark, tmp_path):
+    from rarebird.operators.features import dummy_columns, unique_names
+
+    assert unique_names(["a_X", "a_x", "a_x__2"]) == ["a_X", "a_x__3", "a_x__2"]
+    df = spark.createDataFrame([(1, "WEB"), (2, "web"), (3, None)], "id long, source string")
+    out = dummy_columns(df, ["source"])
+    out.write.parquet(str(tmp_path / "out"))
+    rows = spark.read.parquet(str(tmp_path / "out")).orderBy("id").collect()
+    assert [tuple(r) for r in rows] == [(1, 1, 0), (2, 0, 1), (3, 0, 0)]
+    assert out.columns == ["id", "source_WEB", "source_web__2"]
