@@ -194,8 +194,10 @@ def similar_documents(documents: DataFrame, size: int = 4, percent: int = 85) ->
     nodes = index.join(classes.select(F.col("node").alias("row"), "node"), "row").select("node", "doc_id", *_SET, *_BITS).checkpoint()
     sketches = nodes.select("node", "n", *_BITS)
     x, y = sketches.alias("x"), sketches.alias("y")
-    reach = F.least("place", "pivot_place") + F.least(F.col("n") - F.col("place"), F.col("pivot_n") - F.col("pivot_place"))
-    near = _similar(F.least(reach, "n", "pivot_n"), F.col("n") + F.col("pivot_n"), percent)
+    # Under the first n-gram that two sets share, neither shares what comes before it.  So
+    # places limit the overlap there, and entries further down both lists are skipped.
+    reach = F.least(F.col("n") - F.col("place"), F.col("pivot_n") - F.col("pivot_place"))
+    near = _similar(reach, F.col("n") + F.col("pivot_n"), percent)
     stars = shared.where("node <> pivot").where(near).select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
     stars = stars.join(x, F.col("a") == F.col("x.node")).join(y, F.col("b") == F.col("y.node")).where(_possible(percent)).select("a", "b")
     linked = _verified(stars, nodes, documents, size, percent)
@@ -206,7 +208,7 @@ def similar_documents(documents: DataFrame, size: int = 4, percent: int = 85) ->
     labels = pivot_label.union(label.join(pivot_label, "node", "left_anti"))
     members = shared.select("shingle", "node", "place", "pivot").join(sketches, "node").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")).checkpoint()
     x, y = members.where("label <> pivot").alias("x"), members.alias("y")
-    reach = F.least("x.place", "y.place") + F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"))
+    reach = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"))
     apart = (F.col("x.label") != F.col("y.label")) & ((F.col("x.node") < F.col("y.node")) | (F.col("y.label") == F.col("y.pivot"))) & (F.col("y.node") != F.col("y.pivot"))
     rest = (
         x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & apart & _similar(reach, F.col("x.n") + F.col("y.n"), percent) & _possible(percent))
