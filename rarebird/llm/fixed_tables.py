@@ -18,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 PIECE = 1 << 16
+PARTITIONS_A_TASK = 16
 _SCHEMA = "piece int, part int, kind string, cells binary"
 
 
@@ -49,8 +50,10 @@ def summed(df: DataFrame, fill: Callable[[Iterable[pa.RecordBatch]], np.ndarray]
         if total is not None:
             yield pa.RecordBatch.from_pydict(keys | {"kind": pa.array([total.dtype.str]), "cells": pa.array([total.tobytes()], pa.binary())})
 
-    pieces = df.mapInArrow(partial, _SCHEMA)
-    width = max(1, math.isqrt(df.rdd.getNumPartitions()))
+    # Every task sends a whole table, so small partitions share one.
+    tasks = max(2 * df.sparkSession.sparkContext.defaultParallelism, df.rdd.getNumPartitions() // PARTITIONS_A_TASK)
+    pieces = df.coalesce(tasks).mapInArrow(partial, _SCHEMA)
+    width = math.isqrt(tasks)
     first = pieces.selectExpr("piece", f"part % {width} AS part", "kind", "cells").groupBy("piece", "part").applyInArrow(add, _SCHEMA)
     total = np.zeros(cells, dtype=dtype)
     for row in first.selectExpr("piece", "0 AS part", "kind", "cells").groupBy("piece").applyInArrow(add, _SCHEMA).collect():

@@ -28,7 +28,7 @@ from rarebird.sources.tables import read_table
 
 CLASSES = 32
 OWN_CLASS = 20  # most frequent words that are classes of their own
-FEATURES = 1 << 14  # hashed values of each kind of feature
+FEATURES = 1 << 13  # hashed values of each kind of feature
 KINDS = 3
 FREQUENT_WORDS = 1 << 18
 ROUNDS = 3  # each learns from another part of the training texts
