@@ -52,6 +52,8 @@ def sorted_levels(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]
         .select("kv.*")
         .where(F.col("value").isNotNull())
         .distinct()
+        # One value more than all columns may have together shows that one has too many.
+        .limit(MAX_LEVELS * len(columns) + 1)
         .collect()
     )
     out: dict[str, list[str]] = {c: [] for c in columns}
@@ -59,7 +61,7 @@ def sorted_levels(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]
         out[r["column_name"]].append(r["value"])
     for c, vals in out.items():
         if len(vals) > MAX_LEVELS:
-            raise ValueError(f"column {c} has {len(vals)} levels; more than {MAX_LEVELS} is not categorical")
+            raise ValueError(f"column {c} has more than {MAX_LEVELS} levels and is not categorical")
         vals.sort(key=lambda s: s.encode("utf-8"))
     return out
 

@@ -151,7 +151,8 @@ def threshold_at_fpr(points: DataFrame, group_cols: Sequence[str], target: float
     """
     group_cols = list(group_cols)
     key = F.struct(
-        F.abs(F.col("fpr") - F.lit(target)).alias("d"),
+        # Rounded, so that rates equally far below and above the target tie.
+        F.round(F.abs(F.col("fpr") - F.lit(target)), 15).alias("d"),
         F.col("threshold").isNotNull().alias("has_t"),
         (-F.col("threshold")).alias("neg_t"),
     )

@@ -50,7 +50,7 @@ CHOSEN_CTE = ROC_CTE + """,
 chosen AS (
   SELECT model_name, point, threshold, fp, tp, fpr, tpr AS recall FROM (
     SELECT *, row_number() OVER (PARTITION BY model_name
-        ORDER BY abs(fpr - 0.05), threshold IS NOT NULL, threshold DESC) AS rn
+        ORDER BY round(abs(fpr - 0.05), 15), threshold IS NOT NULL, threshold DESC) AS rn
     FROM kept WHERE fpr IS NOT NULL) WHERE rn = 1
 )"""
 

@@ -179,10 +179,18 @@ def many_valued_numeric(df: DataFrame) -> list[str]:
     return P.numeric_by_cardinality(df, feature_numeric_columns(df))
 
 
+# Features of many values.  They are named, so that the result's columns don't depend on the data.
+SCALED = (
+    "name_email_similarity", "prev_address_months_count", "current_address_months_count", "days_since_request",
+    "intended_balcon_amount", "zip_count_4w", "velocity_6h", "velocity_24h", "velocity_4w", "bank_branch_count_8w",
+    "date_of_birth_distinct_emails_4w", "credit_risk_score", "bank_months_count", "session_length_in_minutes",
+)
+
+
 def scaled_many_valued_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Many-valued numerics min-max scaled into leading ``scaled__`` columns."""
     df = applications(spark, data_dir, materialize=True)
-    return FE.scale_columns(df, many_valued_numeric(df), ID)
+    return FE.scale_columns(df, SCALED, ID)
 
 
 # ---------------------------------------------------------------- selection

@@ -247,7 +247,7 @@ FROM d
 
 
 def _cardinality_numeric(df: DataFrame) -> list[str]:
-    cols = [c for c in df.columns if c not in CARDINALITY_EXCLUDED]
+    cols = [f.name for f in df.schema if f.name not in CARDINALITY_EXCLUDED and is_numeric(f.dataType)]
     return P.numeric_by_cardinality(df, cols)
 
 

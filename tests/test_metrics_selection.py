@@ -50,6 +50,15 @@ def test_roc_thinning_and_threshold(spark):
     assert near["point"] == 4 and near["threshold"] == pytest.approx(0.6)
 
 
+def test_equally_near_rates_take_the_higher_threshold(spark):
+    # In doubles, 0.06 seems nearer to 0.05 than 0.04 does.
+    points = spark.createDataFrame(
+        [("m", 1, 0.9, 4, 5, 0.04, 0.5), ("m", 2, 0.8, 6, 6, 0.06, 0.6)],
+        "model string, point int, threshold double, fp long, tp long, fpr double, tpr double",
+    )
+    assert M.threshold_at_fpr(points, ["model"]).collect()[0]["point"] == 1
+
+
 def test_binary_metrics_from_counts(spark):
     conf = spark.createDataFrame([(2148, 1377, 26196, 609)], "tp long, fp long, tn long, fn long")
     r = M.with_rates(conf).collect()[0]
