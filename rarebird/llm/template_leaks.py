@@ -3,7 +3,8 @@
 Numbers, names and units become typed placeholders, and windows of eight such words
 are joined by hash.  A match is a leak when enough of a question's windows are in the
 document and its slots are consistent: wherever the question repeats a value, the
-document repeats one value too.
+document repeats one value too.  Each place of a document is judged by itself, so that
+a copy is found beside other questions of the same template.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarebird.llm.text_arrays import _SPACE, Chunk, Hasher, chunks, windows, words
@@ -36,8 +37,8 @@ _PUNCTUATION = np.zeros(256, dtype=bool)
 _PUNCTUATION[[b for b in range(0x21, 0x7F) if not chr(b).isalnum()]] = True
 _SENTENCE_END = np.zeros(256, dtype=bool)
 _SENTENCE_END[list(b".!?:;\"")] = True
-_ITEM = "item_id long, item_at int, item_windows int, window long, item_slots array<long>"
-_HIT = "doc_id long, window long, slots array<long>"
+_ITEM = "item_id long, item_at int, item_words int, item_windows int, window long, item_slots array<long>"
+_HIT = "doc_id long, text_hash long, at int, window long, slots array<long>"
 
 
 def _hashes(values: Iterable[str]) -> np.ndarray:
@@ -88,7 +89,7 @@ def _slots(at: np.ndarray, value: np.ndarray, kind: np.ndarray) -> pa.Array:
 
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
-    """The windows of every item: ``item_id, item_at, item_windows, window, item_slots``."""
+    """The windows of every item: ``item_id, item_at, item_words, item_windows, window, item_slots``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -98,6 +99,7 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_pydict({
                     "item_id": batch["item_id"].take(pa.array(row + chunk.first)),
                     "item_at": pa.array(at - first[row], pa.int32()),
+                    "item_words": pa.array(np.diff(first)[row], pa.int32()),
                     "item_windows": pa.array(np.bincount(row, minlength=chunk.rows)[row], pa.int32()),
                     "window": pa.array(window.view(np.int64)),
                     "item_slots": _slots(at, value, kind),
@@ -115,12 +117,31 @@ def window_filter(items: DataFrame) -> np.ndarray:
     return table.view(np.uint64)
 
 
+def places() -> Column:
+    """Where a match counts: anywhere in the document, in one exact alignment with the item, and in a stretch.
+
+    Alignments in a stretch differ by less than the item's length, so that two copies never
+    share one, and values of another number of words do not split a copy.  Stretches
+    overlap by half, lest a copy lies across an edge.
+    """
+    shift = F.col("at") - F.col("item_at")
+
+    def place(way: int, text: Column, at: Column) -> Column:
+        return F.struct("doc_id", "item_id", F.lit(way).alias("way"), text.cast("long").alias("text"), at.cast("long").alias("at"))
+
+    text, half = F.col("text_hash"), F.floor(F.col("item_words") / 2)
+    return F.explode(F.array(
+        place(0, F.lit(0), F.lit(0)), place(1, text, shift),
+        place(2, text, F.floor(shift / F.col("item_words"))), place(3, text, F.floor((shift + half) / F.col("item_words"))),
+    ))
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and benchmark item found in it.
 
     Columns: ``doc_id``, ``item_id``, ``windows`` (the item's windows found),
     ``item_windows``, ``consistency`` (share of slot values that map to one value) and
-    ``changed`` (whether any slot value differs).  Clean documents give no row.  Null
+    ``changed`` (whether any slot value differs), all of the fullest copy.  Clean documents give no row.  Null
     and empty texts, and items of fewer than eight words, match nothing; rows that
     share an id count as one document, null ids too; other columns are ignored.
     """
@@ -139,27 +160,28 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                     row = np.searchsorted(first, at, side="right") - 1
                     yield pa.RecordBatch.from_pydict({
                         "doc_id": batch["doc_id"].take(pa.array(row + chunk.first)),
+                        "text_hash": batch["text_hash"].take(pa.array(row + chunk.first)),
+                        "at": pa.array(at - first[row], pa.int32()),
                         "window": pa.array(window.view(np.int64)),
                         "slots": _slots(at, value, kind),
                     })
 
-    hits = documents.selectExpr("CAST(doc_id AS long) AS doc_id", "text").mapInArrow(probe, _HIT)
-    pair = ["doc_id", "item_id"]
-    matches = hits.join(items, "window").select(*pair, "item_at", "item_windows", "slots", "item_slots").checkpoint()
-    covered = matches.groupBy(*pair).agg(
+    hits = documents.selectExpr("CAST(doc_id AS long) AS doc_id", "xxhash64(text) AS text_hash", "text").mapInArrow(probe, _HIT)
+    matches = hits.join(items, "window").select(places().alias("place"), "item_at", "item_windows", "slots", "item_slots").checkpoint()
+    covered = matches.groupBy("place").agg(
         F.count_distinct("item_at").alias("windows"), F.max("item_windows").alias("item_windows"),
         F.max(F.col("slots") != F.col("item_slots")).alias("changed"),
     ).where((F.col("windows") >= F.least(F.lit(LEAST_WINDOWS), "item_windows")) & (F.col("windows") >= LEAST_SHARE * F.col("item_windows")))
     slots = (
-        matches.select(*pair, F.explode(F.arrays_zip(F.col("item_slots").alias("theirs"), F.col("slots").alias("ours"))).alias("slot"))
-        .select(*pair, F.col("slot.theirs").alias("theirs"), F.col("slot.ours").alias("ours")).distinct()
-        .groupBy(*pair).agg((F.count_distinct("theirs") / F.count(F.lit(1))).alias("consistency"))
-        .withColumnsRenamed({"doc_id": "_doc", "item_id": "_item"})
+        matches.select("place", F.explode(F.arrays_zip(F.col("item_slots").alias("theirs"), F.col("slots").alias("ours"))).alias("slot"))
+        .select("place", F.col("slot.theirs").alias("theirs"), F.col("slot.ours").alias("ours")).distinct()
+        .groupBy("place").agg((F.count_distinct("theirs") / F.count(F.lit(1))).alias("consistency"))
     )
-    same_pair = F.col("doc_id").eqNullSafe(F.col("_doc")) & F.col("item_id").eqNullSafe(F.col("_item"))
+    best = F.max(F.struct("windows", (~F.col("changed")).alias("same"), "consistency", "item_windows")).alias("best")
     return (
-        covered.join(slots, same_pair, "left").withColumn("consistency", F.coalesce("consistency", F.lit(1.0)))
-        .where(F.col("consistency") >= CONSISTENT).select(*pair, "windows", "item_windows", "consistency", "changed")
+        covered.join(slots, "place", "left").withColumn("consistency", F.coalesce("consistency", F.lit(1.0)))
+        .where(F.col("consistency") >= CONSISTENT).groupBy("place.doc_id", "place.item_id").agg(best)
+        .select("doc_id", "item_id", "best.windows", "best.item_windows", "best.consistency", (~F.col("best.same")).alias("changed"))
     )
 
 
