@@ -5,24 +5,31 @@ are joined by hash.  A match is a leak when enough of a question's windows are i
 document and its slots are consistent: wherever the question repeats a value, the
 document repeats one value too.  Each place of a document is judged by itself, so that
 a copy is found beside other questions of the same template.
+
+What templates cannot tell apart must match to the word: windows of mostly numbers,
+names and units, and short questions as a whole.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rarebird.llm.text_arrays import _SPACE, Chunk, Hasher, chunks, windows, words
+from rarebird.llm.text_arrays import _SPACE, Chunk, Hasher, chunks, mix, windows, words
 from rarebird.sources.tables import read_table
 
 WINDOW = 8
 LEAST_LITERAL = 5  # words of a window that are no placeholders
 LEAST_WINDOWS = 6  # thirteen words in a row
 LEAST_SHARE = 0.25
+LONG_COPY = 25  # windows in one place that suffice whatever their share: 32 words in a row
+SHORT_ITEM = WINDOW + LEAST_WINDOWS - 1  # words up to which an item is also sought as a whole
+OPENING = 4  # words; an item of fewer is only found as a whole text
 CONSISTENT = 0.8
 FILTER_BITS = 26
 
@@ -37,7 +44,10 @@ _PUNCTUATION = np.zeros(256, dtype=bool)
 _PUNCTUATION[[b for b in range(0x21, 0x7F) if not chr(b).isalnum()]] = True
 _SENTENCE_END = np.zeros(256, dtype=bool)
 _SENTENCE_END[list(b".!?:;\"")] = True
-_ITEM = "item_id long, item_at int, item_words int, item_windows int, window long, item_slots array<long>"
+_ITEM = (
+    "item_id long, item_at int, item_words int, item_windows int, item_templates int, templated boolean, whole boolean, "
+    "window long, opening long, item_slots array<long>"
+)
 _HIT = "doc_id long, text_hash long, at int, window long, slots array<long>"
 
 
@@ -75,48 +85,123 @@ def template(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return value, kind, found.first
 
 
-def template_windows(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Windows with enough literal words: first word and hash; and all words' hashes, kinds and first words of texts."""
-    value, kind, first = template(chunk)
+@dataclass
+class Windows:
+    """Stretches of a chunk's words: first word, hash, and whether it is a template's."""
+
+    at: np.ndarray
+    window: np.ndarray
+    templated: np.ndarray
+
+
+def template_windows(value: np.ndarray, kind: np.ndarray, first: np.ndarray) -> Windows:
+    """Windows with enough literal words as templates, the others by their very words.
+
+    Those with just enough are given both ways: whether a text's first word is a name
+    depends on what stands before it.
+    """
     at, window = windows(np.where(kind > 0, kind.astype(np.uint64), value), first, WINDOW)
     literal = np.concatenate([[0], np.cumsum(kind == 0)])
-    enough = literal[at + WINDOW] - literal[at] >= LEAST_LITERAL
-    return at[enough], window[enough], value, kind, first
+    count = literal[at + WINDOW] - literal[at]
+    enough, dense = count >= LEAST_LITERAL, at[count <= LEAST_LITERAL]
+    at = np.concatenate([at[enough], dense])
+    return Windows(at, np.concatenate([window[enough], exact_hash(value, dense, WINDOW)]), np.arange(len(at)) < enough.sum())
+
+
+def exact_hash(value: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the words themselves, of another kind than a template's of the same words."""
+    total = np.full(len(at), size, dtype=np.uint64)
+    for j in range(size):
+        total = total * np.uint64(0x9E3779B97F4A7C15) + value[at + j]
+    return mix(total)
+
+
+def whole_texts(value: np.ndarray, first: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of texts of one word up to ``longest``, and the hashes of all their words."""
+    size = np.diff(first)
+    rows = [np.flatnonzero(size == n) for n in range(1, longest + 1)]
+    return np.concatenate(rows), np.concatenate([exact_hash(value, first[r], n) for n, r in enumerate(rows, 1)])
 
 
 def _slots(at: np.ndarray, value: np.ndarray, kind: np.ndarray) -> pa.Array:
     return pa.array([value[a : a + WINDOW][kind[a : a + WINDOW] > 0].view(np.int64) for a in at], pa.list_(pa.int64()))
 
 
+def _no_slots(n: int) -> pa.Array:
+    return pa.array([[]] * n, pa.list_(pa.int64()))
+
+
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
-    """The windows of every item: ``item_id, item_at, item_words, item_windows, window, item_slots``."""
+    """The windows of every item, and short items as a whole.
+
+    ``item_windows`` counts all of an item's windows, ``item_templates`` those that are
+    templates; ``opening`` is the hash of a whole item's first words.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in chunks(batch["text"]):
-                at, window, value, kind, first = template_windows(chunk)
-                row = np.searchsorted(first, at, side="right") - 1
-                yield pa.RecordBatch.from_pydict({
-                    "item_id": batch["item_id"].take(pa.array(row + chunk.first)),
-                    "item_at": pa.array(at - first[row], pa.int32()),
-                    "item_words": pa.array(np.diff(first)[row], pa.int32()),
-                    "item_windows": pa.array(np.bincount(row, minlength=chunk.rows)[row], pa.int32()),
-                    "window": pa.array(window.view(np.int64)),
-                    "item_slots": _slots(at, value, kind),
-                })
-
+                value, kind, first = template(chunk)
+                size = np.diff(first)
+                found = template_windows(value, kind, first)
+                row = np.searchsorted(first, found.at, side="right") - 1
+                templates = np.bincount(row[found.templated], minlength=chunk.rows)
+
+                def table(row: np.ndarray, **columns: pa.Array) -> pa.RecordBatch:
+                    columns |= {
+                        "item_id": batch["item_id"].take(pa.array(row + chunk.first)),
+                        "item_words": pa.array(size[row], pa.int32()),
+                        "item_windows": pa.array(np.maximum(size[row] - WINDOW + 1, 1), pa.int32()),
+                        "item_templates": pa.array(templates[row], pa.int32()),
+                    }
+                    return pa.RecordBatch.from_pydict({name: columns[name] for name in names})
+
+                yield table(
+                    row, item_at=pa.array(found.at - first[row], pa.int32()), templated=pa.array(found.templated), whole=pa.array(np.zeros(len(row), bool)),
+                    window=pa.array(found.window.view(np.int64)), opening=pa.nulls(len(row), pa.int64()), item_slots=_slots(found.at, value, kind),
+                )
+                row, window = whole_texts(value, first, SHORT_ITEM)
+                opens = size[row] >= OPENING
+                opening = np.zeros(len(row), dtype=np.uint64)
+                opening[opens] = exact_hash(value, first[row[opens]], OPENING)
+                yield table(
+                    row, item_at=pa.array(np.zeros(len(row)), pa.int32()), templated=pa.array(np.zeros(len(row), bool)), whole=pa.array(np.ones(len(row), bool)),
+                    window=pa.array(window.view(np.int64)), opening=pa.array(opening.view(np.int64), mask=~opens), item_slots=_no_slots(len(row)),
+                )
+
+    names = [column.split()[0] for column in _ITEM.split(", ")]
     return benchmark.selectExpr("CAST(item_id AS long) AS item_id", "text").mapInArrow(cut, _ITEM)
 
 
-def window_filter(items: DataFrame) -> np.ndarray:
-    """A bit for each value of a window hash's lowest bits, so that most other windows are dropped where they are read."""
-    bit = F.col("window").bitwiseAND((1 << FILTER_BITS) - 1)
-    bits = items.groupBy(F.shiftright(bit, 6).cast("int").alias("cell")).agg(F.bit_or(F.expr("shiftleft(1L, CAST(window & 63 AS int))")).alias("bits")).toArrow()
+def hash_filter(hashes: DataFrame) -> np.ndarray:
+    """A bit for each value of the lowest bits of ``hash``, so that most other hashes are dropped where they are read."""
+    bit = F.col("hash").bitwiseAND((1 << FILTER_BITS) - 1)
+    bits = hashes.groupBy(F.shiftright(bit, 6).cast("int").alias("cell")).agg(F.bit_or(F.expr("shiftleft(1L, CAST(hash & 63 AS int))")).alias("bits")).toArrow()
     table = np.zeros(1 << (FILTER_BITS - 6), dtype=np.int64)
     table[bits["cell"].to_numpy()] = bits["bits"].to_numpy()
     return table.view(np.uint64)
 
 
+def passes(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    bit = hashes & np.uint64((1 << FILTER_BITS) - 1)
+    return (table[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
+
+
+def whole_items(value: np.ndarray, first: np.ndarray, openings: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """Where short items may stand as a whole: first words and hashes."""
+    row, window = whole_texts(value, first, OPENING - 1)
+    at, found = [first[row]], [window]
+    if openings is not None and len(value) >= OPENING:
+        start = np.arange(len(value) - OPENING + 1)
+        start = start[passes(openings, exact_hash(value, start, OPENING))]
+        end = first[np.searchsorted(first, start, side="right")]
+        for size in range(OPENING, SHORT_ITEM + 1):
+            start, end = start[start + size <= end], end[start + size <= end]
+            at.append(start)
+            found.append(exact_hash(value, start, size))
+    return np.concatenate(at), np.concatenate(found)
+
+
 def places() -> Column:
     """Where a match counts: anywhere in the document, in one exact alignment with the item, and in a stretch.
 
@@ -142,36 +227,50 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     Columns: ``doc_id``, ``item_id``, ``windows`` (the item's windows found),
     ``item_windows``, ``consistency`` (share of slot values that map to one value) and
     ``changed`` (whether any slot value differs), all of the fullest copy.  Clean documents give no row.  Null
-    and empty texts, and items of fewer than eight words, match nothing; rows that
+    and empty texts match nothing, and items of fewer than four words only a text of
+    just these words; a short item found as a whole counts as all its windows; rows that
     share an id count as one document, null ids too; other columns are ignored.
     """
     items = benchmark_windows(benchmark).checkpoint()
-    known = window_filter(items)
+    known = hash_filter(items.select(F.col("window").alias("hash")))
+    opening = items.where("opening IS NOT NULL").select(F.col("opening").alias("hash"))
+    openings = None if opening.isEmpty() else hash_filter(opening)
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mask = np.uint64((1 << FILTER_BITS) - 1)
         for batch in batches:
             for chunk in chunks(batch["text"]):
-                at, window, value, kind, first = template_windows(chunk)
-                bit = window & mask
-                hit = (known[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
-                if hit.any():
-                    at, window = at[hit], window[hit]
+                value, kind, first = template(chunk)
+                found = template_windows(value, kind, first)
+                hit = passes(known, found.window)
+                whole_at, whole = whole_items(value, first, openings)
+                whole_hit = passes(known, whole)
+                at = np.concatenate([found.at[hit], whole_at[whole_hit]])
+                if len(at):
                     row = np.searchsorted(first, at, side="right") - 1
                     yield pa.RecordBatch.from_pydict({
                         "doc_id": batch["doc_id"].take(pa.array(row + chunk.first)),
                         "text_hash": batch["text_hash"].take(pa.array(row + chunk.first)),
                         "at": pa.array(at - first[row], pa.int32()),
-                        "window": pa.array(window.view(np.int64)),
-                        "slots": _slots(at, value, kind),
+                        "window": pa.array(np.concatenate([found.window[hit], whole[whole_hit]]).view(np.int64)),
+                        "slots": pa.concat_arrays([_slots(found.at[hit], value, kind), _no_slots(int(whole_hit.sum()))]),
                     })
 
     hits = documents.selectExpr("CAST(doc_id AS long) AS doc_id", "xxhash64(text) AS text_hash", "text").mapInArrow(probe, _HIT)
-    matches = hits.join(items, "window").select(places().alias("place"), "item_at", "item_windows", "slots", "item_slots").checkpoint()
+    matches = hits.join(items, "window").select(
+        places().alias("place"), "item_at", "item_windows", "item_templates", "templated", "whole", "item_slots",
+        F.when(F.col("templated"), F.col("slots")).otherwise(F.col("item_slots")).alias("slots"),  # the same words hold the same values
+    ).checkpoint()
+    def enough(found: str, of: str) -> Column:
+        share = LEAST_SHARE * F.col(of)
+        least = F.when(F.col("place.way") == 0, share).otherwise(F.least(share, F.lit(LONG_COPY)))
+        return (F.col(found) >= F.least(F.lit(LEAST_WINDOWS), of)) & (F.col(found) >= least) & (F.col(found) > 0)
+
     covered = matches.groupBy("place").agg(
-        F.count_distinct("item_at").alias("windows"), F.max("item_windows").alias("item_windows"),
-        F.max(F.col("slots") != F.col("item_slots")).alias("changed"),
-    ).where((F.col("windows") >= F.least(F.lit(LEAST_WINDOWS), "item_windows")) & (F.col("windows") >= LEAST_SHARE * F.col("item_windows")))
+        F.count_distinct("item_at").alias("windows"), F.count_distinct(F.when(F.col("templated"), F.col("item_at"))).alias("templates"),
+        F.max("item_windows").alias("item_windows"), F.max("item_templates").alias("item_templates"),
+        F.max("whole").alias("whole"), F.max(F.col("slots") != F.col("item_slots")).alias("changed"),
+    ).where(F.col("whole") | enough("windows", "item_windows") | enough("templates", "item_templates"))
+    covered = covered.withColumn("windows", F.when(F.col("whole"), F.col("item_windows")).otherwise(F.col("windows")))
     slots = (
         matches.select("place", F.explode(F.arrays_zip(F.col("item_slots").alias("theirs"), F.col("slots").alias("ours"))).alias("slot"))
         .select("place", F.col("slot.theirs").alias("theirs"), F.col("slot.ours").alias("ours")).distinct()
