@@ -2,7 +2,7 @@
 
 A byte-pair vocabulary packs ordinary words, names and even code into long tokens.
 Random keys fall apart into tokens of one or two characters, so few characters per
-token give them away.  Digests and identifiers are as random but no secrets, and
+token give them away, also where words are joined to them by separators.  Digests and identifiers are as random but no secrets, and
 are left out by their form.
 """
 
@@ -37,6 +37,17 @@ _IDENTIFIER = re.compile(
     r"|[0-9A-Fa-f]{8}-([0-9A-Fa-f]{4}-){3}[0-9A-Fa-f]{12}"  # UUID
     r"|(sha(1|256|384|512)|md5)[-=][A-Za-z0-9+/=]+"  # named digests
 )
+# Digests, identifiers and dates that stand between separators; named digests by their length in hex or Base64.
+_NAMED = {"md5": (32, 22), "sha1": (40, 27), "sha256": (64, 43), "sha384": (96, 64), "sha512": (128, 86)}
+_EMBEDDED = re.compile(
+    "(?<![A-Za-z0-9])("
+    + "|".join(f"{name}[-=_/]([0-9A-Fa-f]{{{hexed}}}|[A-Za-z0-9+/]{{{coded}}}={{0,2}})" for name, (hexed, coded) in _NAMED.items())
+    + "|[0-9A-Fa-f]{8}-([0-9A-Fa-f]{4}-){3}[0-9A-Fa-f]{12}"
+    + "|(19|20)[0-9]{2}[-_/](0[1-9]|1[0-2])[-_/][0-3][0-9]([-_/T][0-9]{2})*|"
+    + "|".join(f"[0-9A-F]{{{n}}}" for n in sorted(_DIGEST_LENGTHS))
+    + ")(?![A-Za-z0-9])"
+)
+_PIECE = re.compile(r"[A-Za-z0-9]+")
 
 Span = tuple[str, int, int]
 
@@ -71,14 +82,61 @@ def looks_random(run: str, vocabulary, shortest: int, most_characters: float) ->
     return len(run) <= most_characters * len(vocabulary.encode_ordinary(run))
 
 
+def heaviest_stretches(weights: list[float]) -> list[tuple[int, int]]:
+    """First and last index of all separate stretches whose sum no longer or shorter stretch around them exceeds."""
+    done, open_, total, lowest = [], [], 0.0, 0.0
+    for at, weight in enumerate(weights):
+        if weight > 0:
+            first, before, after = at, total, total + weight
+            while True:
+                k = next((k for k in range(len(open_) - 1, -1, -1) if open_[k][2] < before), -1)
+                if k < 0 or open_[k][3] >= after:
+                    break
+                first, before = open_[k][0], open_[k][2]
+                del open_[k:]
+            open_.append((first, at, before, after))
+        total += weight
+        if total <= lowest:  # nothing later joins what came before
+            done += open_
+            open_, lowest = [], total
+    return [(first, last) for first, last, _, _ in done + open_]
+
+
+def random_stretches(text: str, start: int, end: int, vocabulary, shortest: int, most_characters: float) -> list[tuple[int, int]]:
+    """Random strings in a run of characters: the whole run, or those of its pieces between separators that compress worst."""
+    run = text[start:end]
+    if len(run) < shortest or run.isdigit() or run.isalpha():
+        return []
+    if looks_random(run, vocabulary, shortest, most_characters):
+        return [(start, end)]
+    pieces = [m.span() for m in _PIECE.finditer(text, start, end)]
+    if len(pieces) == 1 and pieces[0] == (start, end):
+        return []
+    # Numbers alone, as in dates, are no sign of a key.
+    weights = [a - b if text[a:b].isdigit() else most_characters * len(vocabulary.encode_ordinary(text[a:b])) - (b - a) + 1e-6 for a, b in pieces]
+    found = [(pieces[first][0], pieces[last][1]) for first, last in heaviest_stretches(weights)]
+    return [(a, b) for a, b in found if looks_random(text[a:b], vocabulary, shortest, most_characters)]
+
+
 def find_spans(text: str, vocabulary, shortest: int = 20, most_characters: float = 2.0) -> list[Span]:
     """All secrets of a text in order of position: kind, start, end (code points, end exclusive)."""
     runs = list(_RUN.finditer(text))
     spans = known_forms(text, runs)
+    known = sorted((a, b) for _, a, b in spans)
+    next_known = 0
     for run in runs:
         start, end = run.span()
-        if not any(a < end and start < b for _, a, b in spans) and looks_random(run[0], vocabulary, shortest, most_characters):
-            spans.append(("random", start, end))
+        while next_known < len(known) and known[next_known][1] <= start:
+            next_known += 1
+        cuts = [m.span() for m in _EMBEDDED.finditer(text, start, end)]
+        for a, b in known[next_known:]:
+            if a >= end:
+                break
+            cuts.append((a, b))
+        for a, b in [*sorted(cuts), (end, end)]:
+            if a > start:
+                spans += [("random", *s) for s in random_stretches(text, start, a, vocabulary, shortest, most_characters)]
+            start = max(start, b)
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
