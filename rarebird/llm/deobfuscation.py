@@ -28,6 +28,9 @@ _CODE[ord("a") : ord("z") + 1] = _CODE[ord("A") : ord("Z") + 1] = np.arange(1, 2
 _LETTER = _CODE > 0
 _SWAPPED = np.zeros(256, dtype=bool)
 _SWAPPED[list("".join(LOOK_ALIKE).encode())] = True
+_FIRST_BYTE = (np.arange(256) & 0xC0) != 0x80  # of a character in UTF-8
+_DIGIT = np.zeros(256, dtype=bool)
+_DIGIT[ord("0") : ord("9") + 1] = True
 
 
 def trigram_counts(data: np.ndarray) -> np.ndarray:
@@ -87,7 +90,8 @@ def suspicious(chunk: Chunk, found: Words) -> list[tuple[int, int, int]]:
     """Stretches that may be disguised words: text index, start and end byte.
 
     A look-alike or separator between two letters of a word, three equal letters in a
-    row, or four single letters in a row.
+    row, or four single characters in a row.  Those may be letters of any alphabet or
+    look-alikes, with punctuation after them, as long as one of them is a letter.
     """
     data, n = chunk.data, len(chunk.data)
     if not len(found.starts):
@@ -103,9 +107,13 @@ def suspicious(chunk: Chunk, found: Words) -> list[tuple[int, int, int]]:
     count = letters[found.ends] - letters[found.starts]
     odd = (marks[found.ends] > marks[found.starts]) & (count >= 2)
 
-    single = (found.ends - found.starts == 1) & letter[found.starts]
+    written = np.concatenate([[0], np.cumsum((letter | _DIGIT[data]) & _FIRST_BYTE[data])])
+    head = data[found.starts]
+    spelled = written[found.ends] - written[found.starts]
+    single = (_LETTER[head] | _SWAPPED[head]) & (spelled == (_LETTER[head] | _DIGIT[head]))
     rows = found.rows
     edges = np.flatnonzero(np.diff(np.concatenate([[0], np.where(single, rows + 1, 0), [0]])))
-    runs = [(a, b) for a, b in zip(edges[:-1], edges[1:], strict=True) if single[a] and b - a >= 4]
+    letters_before = np.concatenate([[0], np.cumsum(_LETTER[head])])
+    runs = [(a, b) for a, b in zip(edges[:-1], edges[1:], strict=True) if single[a] and b - a >= 4 and letters_before[b] > letters_before[a]]
     spans = [(int(rows[a]), int(found.starts[a]), int(found.ends[b - 1])) for a, b in runs]
     return spans + [(int(rows[w]), int(found.starts[w]), int(found.ends[w])) for w in np.flatnonzero(odd)]
