@@ -25,19 +25,44 @@ def cloud():
     return x
 
 
-@pytest.mark.parametrize("cap", [N.BROADCAST_CAP, 8 * 5 * 40, 0])
-def test_knn_matches_brute_force(spark, cloud, cap):
+@pytest.mark.parametrize(("in_cell", "in_block"), [(N.CELL_POINTS, N.BLOCK_POINTS), (10, 20_000), (40, 7)])
+def test_knn_matches_brute_force(spark, cloud, monkeypatch, in_cell, in_block):
+    monkeypatch.setattr(N, "CELL_POINTS", in_cell)
+    monkeypatch.setattr(N, "BLOCK_POINTS", in_block)
+    monkeypatch.setattr(N, "QUERY_POINTS", in_block)
     pts = _points(spark, cloud)
     queries = pts.where(F.col("id") <= 40)
     got = sorted(
         (r.query_id, r.rank, r.neighbour_id, round(r.distance, 9))
-        for r in N.knn_join(queries, pts, 5, broadcast_cap=cap).collect()
+        for r in N.knn_join(queries, pts, 5).collect()
     )
     ids = np.arange(1, len(cloud) + 1)
     want = sorted((a, b, c, round(d, 9)) for a, b, c, d in brute_force_knn(ids[:40], cloud[:40], ids, cloud, 5))
     assert got == want
 
 
+def test_far_cells_are_not_visited(spark, monkeypatch):
+    monkeypatch.setattr(N, "CELL_POINTS", 20)
+    rng = np.random.default_rng(8)
+    x = np.concatenate([rng.normal(size=(200, 3)) + 50 * i for i in range(5)])
+    placed, cells = N._cells(_points(spark, x).selectExpr("id AS _id", "features AS _v"))
+    assert cells.count.sum() == len(x) == placed.count() and np.count_nonzero(cells.count) > 10
+    # Each box holds its own points, and most boxes are far from any one point.
+    cell = np.array([r["_cell"] for r in placed.orderBy("_id").collect()])
+    far = cells.least_distances(x)
+    assert (far[np.arange(len(x)), cell] == 0).all() and (far[:, cells.count > 0] > 10).mean() > 0.7
+
+
+def test_knn_of_few_and_equal_candidates(spark, monkeypatch):
+    monkeypatch.setattr(N, "CELL_POINTS", 2)
+    same = _points(spark, np.ones((9, 2)))
+    got = {(r.query_id, r.rank, r.neighbour_id, r.distance) for r in N.knn_join(same.where("id = 2"), same, 3).collect()}
+    assert got == {(2, 1, 1, 0.0), (2, 2, 3, 0.0), (2, 3, 4, 0.0)}
+    assert N.knn_join(same, same.where("id < 3"), 5).count() == 7 * 2 + 2 * 1
+    assert N.knn_join(same, same.where("id < 0"), 5).count() == 0
+    assert N.knn_join(same.where("id < 0"), same, 5).count() == 0
+
+
 def test_approx_knn_recall(spark, cloud):
     pts = _points(spark, cloud)
     queries = pts.where(F.col("id") <= 60)
