@@ -181,38 +181,63 @@ def approx_quantiles(long_df: DataFrame, group_cols: Sequence[str], accuracy: in
 # ------------------------------------------------------------------ describe
 
 
-def _moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """count, mean, sample std, min, max per column from the unpivoted values.
+def value_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """How often each column holds each value: ``column_name, number, text, cnt``, null values included.
 
-    Five aggregates grouped by column name (combined map-side, one small
-    group per column and task) instead of one very wide aggregate.
+    One pass over the rows serves every exact statistic of the columns.  ``number`` is set
+    for numeric columns; ``text`` for all others, and for ``bigint`` ones, whose values a
+    double may not tell apart.
     """
-    names = _rows_to_df(df.sparkSession, [(c, i + 1) for i, c in enumerate(columns)], "column_name string, _pos int")
-    per = numeric_long(df, columns).groupBy("column_name").agg(
-        F.count("value").cast("bigint").alias("count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("_s"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
+    types = {f.name: f.dataType for f in df.schema.fields}
+    entries = []
+    for c in columns:
+        value, numeric = F.col(f"`{c}`"), is_numeric(types[c])
+        entries.append(F.struct(
+            F.lit(c).alias("column_name"),
+            (value.cast("double") if numeric else F.lit(None).cast("double")).alias("number"),
+            (value.cast("string") if not numeric or types[c] == T.LongType() else F.lit(None).cast("string")).alias("text"),
+        ))
+    long_df = df.select(F.inline(F.array(*entries)))
+    return long_df.groupBy("column_name", "number", "text").agg(F.count(F.lit(1)).alias("cnt")).checkpoint()
+
+
+def column_summary(values: DataFrame) -> DataFrame:
+    """Counts, mean, sample deviation, extremes and quartiles of each column of a :func:`value_table`."""
+    number = F.when(~F.isnan("number"), F.col("number"))
+    filled = F.col("number").isNotNull() | F.col("text").isNotNull()
+    present_value = filled & ~F.coalesce(F.isnan("number"), F.lit(False))
+    counts = values.groupBy("column_name").agg(
+        F.sum("cnt").alias("rows"),
+        F.coalesce(F.sum(F.when(filled, F.col("cnt"))), F.lit(0)).alias("non_null"),
+        F.coalesce(F.sum(F.when(present_value, F.col("cnt"))), F.lit(0)).alias("count"),
+        F.count_if(present_value).alias("distinct_values"),
+        (F.sum(number * F.col("cnt")) / F.sum(F.when(number.isNotNull(), F.col("cnt")))).alias("mean"),
+        F.min(number).alias("min"), F.max(number).alias("max"),
+    )
+    # A row per column; deviations are summed around the mean, as squares of large values would lose digits.
+    numbers = values.where(number.isNotNull()).select("column_name", F.col("number").alias("value"), "cnt")
+    spread = numbers.join(F.broadcast(counts.select("column_name", "mean", "count")), "column_name").groupBy("column_name").agg(
+        F.when(F.first("count") > 1, F.sqrt(F.sum(F.col("cnt") * (F.col("value") - F.col("mean")) ** 2) / (F.first("count") - 1))).alias("std")
     )
-    out = names.join(per, "column_name", "left")
-    return out.select(
-        "column_name", "_pos", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"), "mean",
-        F.when(F.col("count") > 1, F.col("_s")).alias("std"), "min", "max",
+    quartiles = exact_quantiles(numbers, ["column_name"])
+    return counts.withColumn("missing", F.col("rows") - F.col("count")).join(spread, "column_name", "left").join(quartiles, "column_name", "left")
+
+
+def _sketched(df: DataFrame, columns: Sequence[str], accuracy: int) -> DataFrame:
+    """Exact moments and approximate quartiles, which need no count of each value."""
+    long_df = numeric_long(df, columns)
+    moments = long_df.groupBy("column_name").agg(
+        F.count("value").alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max"),
     )
+    return moments.withColumn("std", F.when(F.col("count") > 1, F.col("std"))).join(approx_quantiles(long_df, ["column_name"], accuracy), "column_name")
 
 
 def describe_numeric(df: DataFrame, columns: Sequence[str], approx: bool = False, accuracy: int = 10000) -> DataFrame:
     """count, mean, sample std, min, quartiles and max of each numeric column."""
-    moments = _moments(df, columns)
-    long_df = numeric_long(df, columns)
-    if approx:
-        q = approx_quantiles(long_df, ["column_name"], accuracy)
-    else:
-        q = exact_quantiles(value_count_table(long_df, ["column_name"]), ["column_name"])
-    out = moments.join(q, "column_name", "left")
-    return out.select(
-        "column_name", "count", "mean", "std", "min", "q1", "median", "q3", "max", "_pos"
+    names = _rows_to_df(df.sparkSession, [(c, i + 1) for i, c in enumerate(columns)], "column_name string, _pos int")
+    found = _sketched(df, columns, accuracy) if approx else column_summary(value_table(df, columns))
+    return names.join(found, "column_name", "left").select(
+        "column_name", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"), "mean", "std", "min", "q1", "median", "q3", "max", "_pos"
     )
 
 
@@ -334,8 +359,8 @@ def class_box_stats(df: DataFrame, columns: Sequence[str], label: str) -> DataFr
     """Quartiles, 1.5·IQR whiskers and outlier counts per (feature, class)."""
     long_df = numeric_long(df, columns, keep=[label]).withColumnRenamed("column_name", "feature")
     groups = ["feature", label]
-    vc = value_count_table(long_df, groups)
-    q = exact_quantiles(vc, groups).withColumn("iqr", F.col("q3") - F.col("q1"))
+    vc = value_count_table(long_df, groups).checkpoint()
+    q = exact_quantiles(vc, groups).withColumn("iqr", F.col("q3") - F.col("q1")).checkpoint()
     # One row per (feature, class): bounded by the schema, safe to broadcast.
     j = vc.join(F.broadcast(q), groups)
     lo_fence = F.col("q1") - 1.5 * F.col("iqr")

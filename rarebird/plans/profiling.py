@@ -196,20 +196,9 @@ def missing_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def applications_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per column: type, non-null, missing, distinct and numeric summary."""
     df = applications(spark, data_dir, materialize=True)
-    cols = df.columns
-    numeric = [f.name for f in df.schema.fields if is_numeric(f.dataType)]
-    rows = df.agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
-    info = P.column_info({"t": df}).select("column_name", "position", "type", "non_null")
-    miss = P.missing_counts(df, LABEL).select("column_name", "missing")
-    dist = P.distinct_counts(df, cols)
-    desc = P.describe_numeric(df, numeric).select("column_name", "mean", "std", "min", "q1", "median", "q3", "max")
-    out = (
-        info.crossJoin(rows)
-        .join(miss, "column_name")
-        .join(dist, "column_name")
-        .join(desc, "column_name", "left")
-    )
-    return out.select(
+    types = [(i + 1, f.name, P.type_name(f.dataType)) for i, f in enumerate(df.schema.fields)]
+    names = spark.createDataFrame(types, "position int, column_name string, type string")
+    return names.join(P.column_summary(P.value_table(df, df.columns)), "column_name").select(
         "position", "column_name", "type", "rows", "non_null", "missing", "distinct_values",
         "mean", "std", "min", "q1", "median", "q3", "max",
     ).orderBy("position")
