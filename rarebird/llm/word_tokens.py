@@ -16,8 +16,8 @@ from rarebird.llm.text_arrays import Chunk, Hasher, words
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
-SLOT_BITS = 22
-MOST_WORDS = 3_000_000
+SLOT_BITS = 20
+MOST_WORDS = 700_000  # with their ids, some 30 MB
 
 
 class WordTokens:
