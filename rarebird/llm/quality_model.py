@@ -105,13 +105,14 @@ def good_documents(documents: DataFrame, labels: DataFrame, most_rows: int = TRA
     """The documents that the classifier predicts to be good, with all their columns.
 
     It learns from all labelled documents, or the ``most_rows`` of smallest hash of the
-    id.  Texts without words score like others of their kind; without labels all stay.
+    id.  Texts without words score like others of their kind; without labels, or with
+    labels of one kind only, all stay.
     """
     known = labels.select(F.col("doc_id").alias("_id"), F.col("quality").alias("label")).dropna().dropDuplicates(["_id"])
     sample = F.broadcast(known.orderBy(F.xxhash64("_id"), "_id").limit(most_rows))
     taught = documents.select("doc_id", "text").join(sample, F.col("doc_id") == F.col("_id"))
     model = fit_quality(with_features(taught), most_rows)
-    if not model.tables or not any(table.any() for table in model.tables) and model.base >= 0:
+    if not any(table.any() for table in model.tables):
         return documents
 
     def score(texts: pa.Array) -> pa.Array:

@@ -20,7 +20,8 @@ from rarebird.sources.tables import read_table
 WORD = r"[^\x20\x09-\x0D]+"
 KEY_RANGES = 4096
 BROADCAST_SOURCES = 100_000
-_OWN = ("_mix_source", "_mix_size", "_mix_key", "_mix_range")
+BEFORE_SPACE = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
+_PLAN = ("_mix_source", "_mix_passes", "_mix_cut_key", "_mix_at_key", "_mix_last_words")
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[int], most_passes: int) -> DataFrame:
@@ -60,15 +61,15 @@ def mix_sources(
 
     ``documents`` has ``doc_id``, ``text`` and ``source``; other columns pass through,
     except earlier columns with the four names above, which are replaced.  A null text
-    has no words; a null source is a source of its own; documents of equal id share
-    their key, and at the cut they share the missing words in proportion to size.  An
+    has no words; a null source is a source of its own; documents without an id are told apart
+    by their text; those of equal id share their key, and at the cut they share the missing words in proportion to size.  An
     empty table gives an empty result.  The same input gives the same mix however it is
     partitioned.
     """
     result = ("size", "source_size", "target", "taken")
     keyed = documents.drop(*result).withColumns({
         "_mix_size": F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"),
-        "_mix_key": F.xxhash64(F.lit(seed), F.col("doc_id")),
+        "_mix_key": F.when(F.col("doc_id").isNull(), F.xxhash64(F.lit(seed), F.col("text"))).otherwise(F.xxhash64(F.lit(seed), F.col("doc_id"))),
     }).withColumn("_mix_range", F.shiftright("_mix_key", 64 - KEY_RANGES.bit_length() + 1))
 
     ranges = keyed.groupBy("source", "_mix_range").agg(F.sum("_mix_size").alias("words"), F.count(F.lit(1)).alias("rows")).checkpoint()
@@ -97,30 +98,30 @@ def mix_sources(
         .select("cut_source", F.col("_mix_key").alias("cut_key"), "at_key", (F.col("missing") - F.col("reached") + F.col("at_key")).alias("last_words"))
     )
     plan = budgets.join(cuts, F.expr("owner <=> cut_source"), "left").select(
-        F.col("owner").alias("_mix_source"), "source_size", "target", "passes", "cut_key", "at_key", "last_words"
+        F.col("owner").alias("_mix_source"), "source_size", "target", *[F.col(c.removeprefix("_mix_")).alias(c) for c in _PLAN[1:]]
     ).checkpoint()
     extra = (
-        F.when(F.col("_mix_key") < F.col("cut_key"), F.col("_mix_size"))
-        .when(F.col("_mix_key") == F.col("cut_key"), F.floor(F.col("last_words") * F.col("_mix_size") / F.col("at_key")))
+        F.when(F.col("_mix_key") < F.col("_mix_cut_key"), F.col("_mix_size"))
+        .when(F.col("_mix_key") == F.col("_mix_cut_key"), F.floor(F.col("_mix_last_words") * F.col("_mix_size") / F.col("_mix_at_key")))
         .otherwise(0)
     )
     return (
         keyed.join(small(plan), F.expr("source <=> _mix_source"), "left")
-        .withColumns({"size": F.col("_mix_size"), "taken": (F.col("passes") * F.col("_mix_size") + extra).cast("long")})
-        .drop(*_OWN, "passes", "cut_key", "at_key", "last_words")
+        .withColumns({"size": F.col("_mix_size"), "taken": (F.col("_mix_passes") * F.col("_mix_size") + extra).cast("long")})
+        .drop(*_PLAN, "_mix_size", "_mix_key", "_mix_range")
     )
 
 
 def repeat_taken(mixed: DataFrame) -> DataFrame:
     """The mix itself: each document as often as it was taken, the last copy cut to the words still due.
 
-    A cut copy's words are joined by single spaces.  Drops the columns that
+    A cut copy is the text up to its last word due.  Drops the columns that
     :func:`mix_sources` added.
     """
     copies = F.ceil(F.col("taken") / F.col("size")).cast("int")
     due = (F.col("taken") - (F.col("_copy") - 1) * F.col("size")).cast("int")
     text = F.when(due >= F.col("size"), F.col("text")).otherwise(
-        F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.lit(1), F.greatest(due, F.lit(0))), " ")
+        F.array_join(F.slice(F.split("text", BEFORE_SPACE), F.lit(1), F.greatest(due, F.lit(0))), "")
     )
     return (
         mixed.where("taken > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))

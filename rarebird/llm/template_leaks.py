@@ -8,12 +8,18 @@ a copy is found beside other questions of the same template.
 
 What templates cannot tell apart must match to the word: windows of mostly numbers,
 names and units, and short questions as a whole.
+
+Wording that many questions share, such as an instruction, says nothing about any one of
+them, so a question is sought by the windows that are its own.  Where many questions fill
+in one template, the first of them stands for that template, most of which must be found.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +37,8 @@ LONG_COPY = 25  # windows in one place that suffice whatever their share: 32 wor
 SHORT_ITEM = WINDOW + LEAST_WINDOWS - 1  # words up to which an item is also sought as a whole
 OPENING = 4  # words; an item of fewer is only found as a whole text
 CONSISTENT = 0.8
+MOST_OWNERS = 16  # items that may share a window before it is common wording
+COMMON_SHARE = 0.75  # of an item's windows, where its template is common
 FILTER_BITS = 26
 
 NUMBER, UNIT, NAME = 1, 2, 3
@@ -46,7 +54,7 @@ _SENTENCE_END = np.zeros(256, dtype=bool)
 _SENTENCE_END[list(b".!?:;\"")] = True
 _ITEM = (
     "item_id long, item_at int, item_words int, item_windows int, item_templates int, templated boolean, whole boolean, "
-    "window long, opening long, item_slots array<long>"
+    "window long, opening long, item_slots array<long>, shape long"
 )
 _HIT = "doc_id long, text_hash long, at int, window long, slots array<long>"
 
@@ -123,6 +131,20 @@ def whole_texts(value: np.ndarray, first: np.ndarray, longest: int) -> tuple[np.
     return np.concatenate(rows), np.concatenate([exact_hash(value, first[r], n) for n, r in enumerate(rows, 1)])
 
 
+def shapes(value: np.ndarray, kind: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """A hash of each text that only differs if more than the values of its slots do.
+
+    A slot counts as its kind and the place where its value came first, so texts of one
+    shape repeat their values alike.
+    """
+    out = np.zeros(len(first) - 1, dtype=np.int64)
+    for row, (a, b) in enumerate(pairwise(first)):
+        _, at, back = np.unique(value[a:b], return_index=True, return_inverse=True)
+        text = np.where(kind[a:b] > 0, (4 * at[back] + kind[a:b]).astype(np.uint64), value[a:b])
+        out[row] = np.frombuffer(blake2b(text.tobytes(), digest_size=8).digest(), np.int64)[0]
+    return out
+
+
 def _slots(at: np.ndarray, value: np.ndarray, kind: np.ndarray) -> pa.Array:
     return pa.array([value[a : a + WINDOW][kind[a : a + WINDOW] > 0].view(np.int64) for a in at], pa.list_(pa.int64()))
 
@@ -146,6 +168,7 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
                 found = template_windows(value, kind, first)
                 row = np.searchsorted(first, found.at, side="right") - 1
                 templates = np.bincount(row[found.templated], minlength=chunk.rows)
+                shape = shapes(value, kind, first)
 
                 def table(row: np.ndarray, **columns: pa.Array) -> pa.RecordBatch:
                     columns |= {
@@ -153,6 +176,7 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
                         "item_words": pa.array(size[row], pa.int32()),
                         "item_windows": pa.array(np.maximum(size[row] - WINDOW + 1, 1), pa.int32()),
                         "item_templates": pa.array(templates[row], pa.int32()),
+                        "shape": pa.array(shape[row]),
                     }
                     return pa.RecordBatch.from_pydict({name: columns[name] for name in names})
 
@@ -173,6 +197,32 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     return benchmark.selectExpr("CAST(item_id AS long) AS item_id", "text").mapInArrow(cut, _ITEM)
 
 
+def own_windows(items: DataFrame, most_owners: int = MOST_OWNERS) -> DataFrame:
+    """Leave out windows that more than ``most_owners`` items share, and count each item's windows anew.
+
+    An item whose templates are all common, or that is sought as a whole, keeps its windows
+    if it has the smallest id of its shape.  ``item_share`` is the share of windows that a
+    copy must hold.
+    """
+    by_window, by_item = ["window", "whole"], F.col("item_id").eqNullSafe(F.col("_item"))
+    common = items.groupBy(by_window).agg(F.count_distinct("item_id").alias("_owners")).where(F.col("_owners") > most_owners)
+    marked = items.join(common, by_window, "left").withColumn("_own", F.col("_owners").isNull()).drop("_owners").checkpoint()
+    own = F.col("_own") & ~F.col("whole")
+    counts = marked.groupBy(F.col("item_id").alias("_item")).agg(
+        F.count_distinct(F.when(own, F.col("item_at"))).cast("int").alias("_windows"),
+        F.count_distinct(F.when(own & F.col("templated"), F.col("item_at"))).cast("int").alias("_templates"),
+        F.bool_or(~F.col("_own") & ~F.col("whole")).alias("_shares"),
+    )
+    first = marked.groupBy("shape").agg(F.min("item_id").alias("_first"))
+    is_first = F.col("item_id").eqNullSafe(F.col("_first"))
+    stands = is_first & F.col("_shares") & (F.col("_templates") == 0)
+    return marked.join(counts, by_item).join(first, "shape").where(F.col("_own") | stands | is_first & F.col("whole")).withColumns({
+        "item_windows": F.when(stands | (F.col("_windows") == 0), F.col("item_windows")).otherwise(F.col("_windows")),
+        "item_templates": F.when(stands, F.col("item_templates")).otherwise(F.col("_templates")),
+        "item_share": F.when(stands, F.lit(COMMON_SHARE)).otherwise(F.lit(LEAST_SHARE)),
+    }).select(*items.columns, "item_share")
+
+
 def hash_filter(hashes: DataFrame) -> np.ndarray:
     """A bit for each value of the lowest bits of ``hash``, so that most other hashes are dropped where they are read."""
     bit = F.col("hash").bitwiseAND((1 << FILTER_BITS) - 1)
@@ -224,14 +274,14 @@ def places() -> Column:
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and benchmark item found in it.
 
-    Columns: ``doc_id``, ``item_id``, ``windows`` (the item's windows found),
-    ``item_windows``, ``consistency`` (share of slot values that map to one value) and
+    Columns: ``doc_id``, ``item_id``, ``windows`` (the item's own windows found),
+    ``item_windows`` (all of its own), ``consistency`` (share of slot values that map to one value) and
     ``changed`` (whether any slot value differs), all of the fullest copy.  Clean documents give no row.  Null
     and empty texts match nothing, and items of fewer than four words only a text of
     just these words; a short item found as a whole counts as all its windows; rows that
     share an id count as one document, null ids too; other columns are ignored.
     """
-    items = benchmark_windows(benchmark).checkpoint()
+    items = own_windows(benchmark_windows(benchmark).checkpoint()).checkpoint()
     known = hash_filter(items.select(F.col("window").alias("hash")))
     opening = items.where("opening IS NOT NULL").select(F.col("opening").alias("hash"))
     openings = None if opening.isEmpty() else hash_filter(opening)
@@ -257,18 +307,20 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     hits = documents.selectExpr("CAST(doc_id AS long) AS doc_id", "xxhash64(text) AS text_hash", "text").mapInArrow(probe, _HIT)
     matches = hits.join(items, "window").select(
-        places().alias("place"), "item_at", "item_windows", "item_templates", "templated", "whole", "item_slots",
+        places().alias("place"), "item_at", "item_windows", "item_templates", "item_share", "templated", "whole", "item_slots",
         F.when(F.col("templated"), F.col("slots")).otherwise(F.col("item_slots")).alias("slots"),  # the same words hold the same values
     ).checkpoint()
+
     def enough(found: str, of: str) -> Column:
-        share = LEAST_SHARE * F.col(of)
-        least = F.when(F.col("place.way") == 0, share).otherwise(F.least(share, F.lit(LONG_COPY)))
+        share = F.col("item_share") * F.col(of)
+        anywhere = (F.col("place.way") == 0) | (F.col("item_share") == COMMON_SHARE)
+        least = F.when(anywhere, share).otherwise(F.least(share, F.lit(LONG_COPY)))
         return (F.col(found) >= F.least(F.lit(LEAST_WINDOWS), of)) & (F.col(found) >= least) & (F.col(found) > 0)
 
     covered = matches.groupBy("place").agg(
         F.count_distinct("item_at").alias("windows"), F.count_distinct(F.when(F.col("templated"), F.col("item_at"))).alias("templates"),
         F.max("item_windows").alias("item_windows"), F.max("item_templates").alias("item_templates"),
-        F.max("whole").alias("whole"), F.max(F.col("slots") != F.col("item_slots")).alias("changed"),
+        F.max("item_share").alias("item_share"), F.max("whole").alias("whole"), F.max(F.col("slots") != F.col("item_slots")).alias("changed"),
     ).where(F.col("whole") | enough("windows", "item_windows") | enough("templates", "item_templates"))
     covered = covered.withColumn("windows", F.when(F.col("whole"), F.col("item_windows")).otherwise(F.col("windows")))
     slots = (
@@ -285,9 +337,13 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item, with all their columns."""
-    found = find_leaks(documents, benchmark).select(F.col("doc_id").alias("_leak")).distinct()
-    return documents.join(found, F.col("doc_id").eqNullSafe(F.col("_leak")), "left_anti")
+    """The documents that hold no benchmark item, with all their columns.
+
+    Documents without an id are told apart by their text.
+    """
+    key = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
+    found = find_leaks(documents.select(key.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("_leak")).distinct()
+    return documents.join(found, key == F.col("_leak"), "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
