@@ -108,6 +108,39 @@ def roc_auc(df: DataFrame, group_cols: Sequence[str], label: str = "fraud_bool",
     return per.select(*group_cols, "n_pos", "n_neg", auc.alias("roc_auc"))
 
 
+def auc_differences(scored: DataFrame, id_col: str, label: str = "fraud_bool") -> DataFrame:
+    """Compare the AUC of each pair of models over the rows that both have scored, by DeLong's test.
+
+    ``scored`` has ``model_name``, ``score``, the label and one row per model and ``id_col``.
+    A row's placement is the share of the other class that its model ranks on the right
+    side of it, ties half.  The AUC is the mean placement of class 1, and the spread of the
+    differences in placement gives the standard error.  Null where a class has no rows, or
+    for the error fewer than two.
+    """
+    pair = ["model_a", "model_b"]
+    sides = [scored.select(id_col, label, F.col("model_name").alias(f"model_{s}"), F.col("score").alias(f"score_{s}")) for s in "ab"]
+    both = sides[0].join(sides[1].drop(label), id_col).where("model_a < model_b").checkpoint()
+    placed, positive = both, F.col(label) == 1
+    for side in "ab":
+        score = f"score_{side}"
+        counts = score_counts(both, pair, label, score)
+        totals = counts.groupBy(*pair).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
+        # One row per pair of models.
+        places = ordered_prefix(counts, pair, [F.col(score)], sums=["pos", "neg"]).join(F.broadcast(totals), pair).select(
+            *pair, score, F.try_divide(F.col("neg_cum") - F.col("neg") / 2, "N").alias("_pos"), F.try_divide(F.col("P") - F.col("pos_cum") + F.col("pos") / 2, "P").alias("_neg")
+        )
+        placed = placed.join(places, [*pair, score]).withColumn(side, F.when(positive, F.col("_pos")).otherwise(F.col("_neg"))).drop("_pos", "_neg")
+    gap = F.col("a") - F.col("b")
+    tested = placed.groupBy(*pair).agg(
+        F.count_if(positive).alias("n_pos"), F.count_if(~positive).alias("n_neg"),
+        F.avg(F.when(positive, F.col("a"))).alias("auc_a"), F.avg(F.when(positive, F.col("b"))).alias("auc_b"),
+        F.var_samp(F.when(positive, gap)).alias("_v1"), F.var_samp(F.when(~positive, gap)).alias("_v0"),
+    )
+    error = F.sqrt(F.try_divide("_v1", "n_pos") + F.try_divide("_v0", "n_neg"))
+    tested = tested.withColumns({"difference": F.col("auc_a") - F.col("auc_b"), "std_error": error}).drop("_v1", "_v0")
+    return tested.withColumns({"low": F.col("difference") - 1.96 * F.col("std_error"), "high": F.col("difference") + 1.96 * F.col("std_error")})
+
+
 def binned_roc_auc(
     df: DataFrame, group_cols: Sequence[str], label: str = "fraud_bool", score: str = "score", bins: int = 1000
 ) -> DataFrame:

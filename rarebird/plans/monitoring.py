@@ -1,4 +1,7 @@
-"""Watch a model in service: who its errors fall on, and whether new applications still look like the old ones."""
+"""Watch a model in service: who its errors fall on, and whether new applications still look like the old ones.
+
+Features that depend on other applications are computed here for old and new ones alike.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +11,7 @@ from pyspark.sql import functions as F
 from rarebird.functions.columns import LABEL, feature_categorical_columns, feature_numeric_columns
 from rarebird.operators import metrics as M
 from rarebird.operators.drift import drift
+from rarebird.operators.velocity import trailing_counts
 from rarebird.plans import evaluation, jobs
 from rarebird.sources.tables import ID, applications, scored_applications
 
@@ -51,3 +55,23 @@ def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     old = applications(spark, data_dir)
     new = jobs.ingest_landing(spark, data_dir).drop("file_name", "line_no").distinct()
     return drift(old, new, feature_categorical_columns(old), feature_numeric_columns(old))
+
+
+HOURS = {"velocity_6h": 6, "velocity_24h": 24, "velocity_4w": 4 * 7 * 24}
+
+
+def velocities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Applications per hour before each application, and its branch's count of eight weeks.
+
+    Old and newly delivered applications count alike; of an application delivered more
+    than once, the last line counts, and an old one is not replaced.
+    """
+    old = applications(spark, data_dir).select(ID, "submitted_at", "branch_id")
+    last = F.max_by(F.struct("submitted_at", "branch_id"), F.struct("file_name", "line_no")).alias("last")
+    new = jobs.ingest_landing(spark, data_dir).dropna(subset=[ID, "submitted_at"]).groupBy(ID).agg(last).select(ID, "last.*")
+    every = old.unionByName(new.join(old, ID, "left_anti")).checkpoint()
+    overall = trailing_counts(every, [], "submitted_at", {name: f"{hours} HOURS" for name, hours in HOURS.items()})
+    by_branch = trailing_counts(every, ["branch_id"], "submitted_at", {"bank_branch_count_8w": "56 DAYS"})
+    return every.join(overall, "submitted_at", "left").join(by_branch, ["branch_id", "submitted_at"], "left").select(
+        ID, *[(F.col(name) / hours).alias(name) for name, hours in HOURS.items()], "bank_branch_count_8w"
+    )

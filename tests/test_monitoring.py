@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
+from collections import defaultdict
+from datetime import timedelta
 
 from rarebird.operators.drift import drift
-from rarebird.plans import evaluation, monitoring
+from rarebird.plans import evaluation, jobs, monitoring
+from rarebird.sources.tables import applications
 from tests.helpers import assert_same, duck_rows, spark_rows
 
 NAN = float("nan")
@@ -50,3 +54,22 @@ def test_errors_by_group_equal_sql_and_add_up(spark, duck, sf001):
 def test_delivered_applications_resemble_the_old_ones(spark, sf001):
     rows = monitoring.delivery_drift(spark, sf001).collect()
     assert len(rows) == 31 and all(0 <= r.distance <= 1 for r in rows)
+
+
+def test_velocities_count_old_and_new_applications(spark, sf001):
+    columns = ["application_id", "submitted_at", "branch_id"]
+    new = jobs.ingest_landing(spark, sf001).orderBy("file_name", "line_no").select(columns).collect()
+    rows = {r[0]: r for r in new if r[0] is not None and r[1]} | {r[0]: r for r in applications(spark, sf001).select(columns).collect()}
+    times, of_branch = sorted(r[1] for r in rows.values()), defaultdict(list)
+    for r in sorted(rows.values(), key=lambda r: r[1]):
+        of_branch[r[2]].append(r[1])
+
+    def within(seen, t, hours):
+        return bisect_right(seen, t) - bisect_right(seen, t - timedelta(hours=hours))
+
+    found = monitoring.velocities(spark, sf001).collect()
+    assert len(found) == len(rows)
+    for r in found:
+        _, t, branch = rows[r.application_id]
+        assert (r.velocity_6h, r.velocity_24h, r.velocity_4w) == tuple(within(times, t, h) / h for h in (6, 24, 672))
+        assert r.bank_branch_count_8w == (None if branch is None else within(of_branch[branch], t, 56 * 24))
