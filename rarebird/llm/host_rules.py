@@ -22,8 +22,8 @@ def too_short_or_repetitive() -> Column:
 
 
 def breaks_a_rule() -> Column:
-    """The rules that count against a host: the above, a tenth of symbols, or a third of lines repeated words."""
-    return too_short_or_repetitive() | (10 * F.col("n_symbols") > F.col("word_chars")) | (3 * F.col("n_dup_lines") > F.col("n_words"))
+    """The rules that count against a host: the above, over a tenth of symbols, or over a third of lines repeated."""
+    return too_short_or_repetitive() | (10 * F.col("n_symbols") > F.col("word_chars")) | (3 * F.col("n_dup_lines") > F.col("n_lines"))
 
 
 def host_verdicts(judged: DataFrame, most_failing: float = 0.5) -> DataFrame:
@@ -62,12 +62,12 @@ def apply_host_rules(documents: DataFrame, host: str = "source", most_failing: f
         .withColumn("base_failed", too_short_or_repetitive()).checkpoint()
     )
     hosts = host_verdicts(measured.select(F.col(host).alias("host"), breaks_a_rule().alias("failed")), most_failing)
-    hosts = hosts.select(F.col("host").alias("_host"), "host_rate", "host_kept").checkpoint()
+    hosts = hosts.select(F.col("host").alias("_host"), "host_rate", F.col("host_kept").alias("_host_kept")).checkpoint()
     if hosts.count() <= BROADCAST_HOSTS:
         hosts = F.broadcast(hosts)
     return (
         measured.join(hosts, F.col(host).eqNullSafe(F.col("_host")), "left")
-        .withColumn("kept", ~F.col("base_failed") & F.col("host_kept")).drop("_host", "host_kept")
+        .withColumn("kept", ~F.col("base_failed") & F.col("_host_kept")).drop("_host", "_host_kept")
     )
 
 

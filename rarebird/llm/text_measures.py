@@ -8,7 +8,7 @@ import pyarrow as pa
 from rarebird.llm.text_arrays import Chunk, Hasher, Words, chunks, mix, windows, words
 
 REPEAT_WINDOW = 8
-COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
 _SYMBOLS = b"#*$%&|<>"
 
 
@@ -84,6 +84,7 @@ def text_counts(texts: pa.Array) -> pa.Array:
             per_text(chunk, _SYMBOL),
             np.bincount(row[later], minlength=chunk.rows),
             repeat_words(hasher(found.starts, found.ends), found),
+            np.bincount(row, minlength=chunk.rows),
         )
         for part, value in zip(parts, values, strict=True):
             part.append(value)
