@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 
 import numpy as np
 import pytest
@@ -153,3 +154,15 @@ def test_mutual_information_small_buckets(spark, monkeypatch):
                                "feature string, id long, label int, x double")
     got = X.mutual_information(df, "label", k=3).collect()[0]["mutual_info"]
     assert got == pytest.approx(_mi_by_sorting(x, y), abs=1e-6)
+
+
+def test_mutual_information_stores_no_copy_of_the_points(spark):
+    def stored() -> int:
+        root = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+        return sum(os.path.getsize(os.path.join(at, name)) for at, _, names in os.walk(root) for name in names)
+
+    n = 60_000
+    points = spark.range(n).select(F.lit("f").alias("feature"), "id", (F.col("id") % 5 == 0).cast("int").alias("label"), F.rand(3).alias("x"))
+    before = stored()
+    assert X.mutual_information(points, "label").count() == 1
+    assert stored() - before < 4 * n
