@@ -79,3 +79,23 @@ def test_extra_trees_importances(spark, sf001):
     assert found["device_fraud_count"] == 0 and min(found.values()) >= 0 and math.isclose(sum(found.values()), 1, abs_tol=1e-9)
     kept = {r.feature: r.importance for r in selection.model_selected_features(spark, sf001).collect()}
     assert kept == {f: v for f, v in found.items() if v >= 1 / len(found)}
+
+
+def test_large_tables_are_sent_to_a_few_trees_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(FO, "NODE_ROWS", 200)
+    random = np.random.default_rng(4)
+    table = spark.createDataFrame([(i, int(random.random() < 0.3), random.random(3).tolist()) for i in range(600)], ROWS)
+    params = FO.ForestParams(n_trees=5, candidates=2, seed=3)
+    sent, deal = [], FO._dealt
+
+    def dealt(*given):
+        rows = deal(*given)
+        sent.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(FO, "_dealt", dealt)
+    at_once = FO.importances(FO.fit_forest(table, params, "id", "label"))
+    assert len(sent) == 1 and sent.pop() < 0.7 * 5 * 600  # rows outside a tree's sample stay where they are
+    monkeypatch.setattr(FO, "SENT_ROWS", 1200)
+    assert FO.importances(FO.fit_forest(table, params, "id", "label")) == pytest.approx(at_once)
+    assert len(sent) == 3 and max(sent) <= 1200
