@@ -175,3 +175,14 @@ def test_cross_validate_samplers_small(spark):
     assert min(aucs) > 0.6
     with pytest.raises(ValueError):
         cross_validate_samplers(df, {"mystery": 1.0}, models, n_folds=3)
+
+
+def test_histograms_add_up_by_node_feature_and_bin():
+    rng = np.random.default_rng(8)
+    slot, bins = rng.integers(0, 3, 500), rng.integers(0, 5, (500, 4)).astype(np.uint8)
+    grad, hess = rng.normal(size=500), rng.random(500)
+    total = np.ones((3, 3, 4, 5))
+    TR._add_histograms(total, slot, bins, grad, hess)
+    for s, f, b in np.ndindex(3, 4, 5):
+        at = (slot == s) & (bins[:, f] == b)
+        assert total[:, s, f, b] == pytest.approx([1 + grad[at].sum(), 1 + hess[at].sum(), 1 + at.sum()])
