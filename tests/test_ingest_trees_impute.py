@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -186,3 +188,35 @@ def test_histograms_add_up_by_node_feature_and_bin():
     for s, f, b in np.ndindex(3, 4, 5):
         at = (slot == s) & (bins[:, f] == b)
         assert total[:, s, f, b] == pytest.approx([1 + grad[at].sum(), 1 + hess[at].sum(), 1 + at.sum()])
+
+
+def test_cuts_are_the_quantiles_of_the_rows(spark, monkeypatch):
+    x = np.random.default_rng(9).permutation(7000).astype(float)
+    rows = spark.createDataFrame([([float(v), math.nan if v % 2 else 1.0],) for v in x], "features array<double>").repartition(3)
+    smallest_above = [math.ceil(i * 7000 / 64) - 1 for i in range(1, 64)]
+    cuts = TR.fit_cuts(rows, "features", 2, 64)
+    assert cuts[0].tolist() == smallest_above and cuts[1].tolist() == []
+    monkeypatch.setattr(TR, "SORTED_ROWS", 1000)
+    monkeypatch.setattr(TR, "KEPT_VALUES", 500)
+    assert np.abs(TR.fit_cuts(rows, "features", 2, 64)[0] - smallest_above).max() <= 7000 / 500
+
+
+def test_a_pass_over_the_training_table_reads_blocks_of_rows(spark):
+    trainer = TR.BoostTrainer(spark, TR.BoostParams())
+    table = trainer.prepare(_planted(spark).repartition(1), "application_id", "fraud_bool", "features")
+    blocks = table.collect()
+    assert len(blocks) == trainer.n_parts
+    assert sorted(np.concatenate([np.frombuffer(b.rid, np.int64) for b in blocks])) == list(range(3000))
+
+
+def test_wide_and_small_trees_route_alike():
+    random = np.random.default_rng(10)
+    columns = random.integers(0, 64, (6, 2000)).astype(np.uint8)
+    tree = TR.Tree()
+    tree.add()
+    for node in range(127):
+        tree.split(node, int(random.integers(0, 6)), int(random.integers(0, 63)), 0.0)
+    small = TR.route_bins(tree.arrays(), columns)
+    while len(tree.leaf) <= 256:
+        tree.add()
+    assert np.array_equal(TR.route_bins(tree.arrays(), columns), small)
