@@ -99,3 +99,18 @@ def test_large_tables_are_sent_to_a_few_trees_at_a_time(spark, monkeypatch):
     monkeypatch.setattr(FO, "SENT_ROWS", 1200)
     assert FO.importances(FO.fit_forest(table, params, "id", "label")) == pytest.approx(at_once)
     assert len(sent) == 3 and max(sent) <= 1200
+
+
+def test_rows_travel_to_large_trees_in_few_records(spark):
+    values = np.random.default_rng(6).random((2000, 3))
+    table = spark.createDataFrame([(i, i % 2, v.tolist()) for i, v in enumerate(values)], ROWS).select("id", F.col("label").cast("double"), "features")
+    top = FO.Tree()
+    top.add()
+    top.split(0, 1, 0, 0.5)
+    params = FO.ForestParams(n_trees=1, bootstrap=False)
+    sent = FO._packed(table.coalesce(1), [top], params, [0]).toArrow()
+    assert sent.num_rows == 2
+    for record in range(2):
+        columns, y, ids = FO._unpacked(sent.slice(record, 1))
+        assert np.array_equal(ids, np.flatnonzero((values[:, 1] >= 0.5) == (sent["branch"][record].as_py() == 2)))
+        assert np.array_equal(columns.T, values[ids]) and np.array_equal(y, ids % 2)
