@@ -114,3 +114,22 @@ def test_rows_travel_to_large_trees_in_few_records(spark):
         columns, y, ids = FO._unpacked(sent.slice(record, 1))
         assert np.array_equal(ids, np.flatnonzero((values[:, 1] >= 0.5) == (sent["branch"][record].as_py() == 2)))
         assert np.array_equal(columns.T, values[ids]) and np.array_equal(y, ids % 2)
+
+
+def test_rows_to_be_scored_meet_a_few_trees_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(FO, "NODE_ROWS", 200)
+    random = np.random.default_rng(7)
+    table = spark.createDataFrame([(i, int(random.random() < 0.2), random.random(3).tolist()) for i in range(600)], ROWS)
+    forest = FO.fit_forest(table, FO.ForestParams(n_trees=5, candidates=2, seed=3), "id", "label")
+    at_once = {r.id: r.score for r in FO.score_forest(table, forest, "id", ["id"]).collect()}
+    assert len(at_once) == 600 and min(at_once.values()) == 0 and max(at_once.values()) <= 1
+    sent, packed = [], FO._packed
+
+    def kept(rows, tops, params, trees):
+        sent.append(list(trees))
+        return packed(rows, tops, params, trees)
+
+    monkeypatch.setattr(FO, "_packed", kept)
+    monkeypatch.setattr(FO, "SENT_ROWS", 1200)
+    assert {r.id: r.score for r in FO.score_forest(table, forest, "id", ["id"]).collect()} == pytest.approx(at_once)
+    assert sent == [[0, 1], [2, 3], [4]]
