@@ -38,3 +38,9 @@ def test_summary_equals_plain_statistics(spark):
 def test_one_value_has_no_deviation(spark):
     row = P.describe_numeric(spark.createDataFrame([(1, 2.0), (None, NAN)], "a int, b double"), ["b", "a"]).orderBy("_pos").collect()
     assert [(r["column_name"], r["count"], r["mean"], r["std"], r["q1"]) for r in row] == [("b", 1, 2.0, None, 2.0), ("a", 1, 1.0, None, 1.0)]
+
+
+def test_only_few_valued_columns_are_counted(spark):
+    df = spark.createDataFrame([(i, i % 9, i % 10, None, 1.0 if i % 2 else math.nan) for i in range(3000)], "a long, b int, c int, d int, e double")
+    assert P.few_valued(df, df.columns) == {"b": 9, "d": 0, "e": 1}
+    assert P.few_valued(df, []) == P.few_valued(df, ["a"]) == {}
