@@ -43,4 +43,5 @@ def test_one_value_has_no_deviation(spark):
 def test_only_few_valued_columns_are_counted(spark):
     df = spark.createDataFrame([(i, i % 9, i % 10, None, 1.0 if i % 2 else math.nan) for i in range(3000)], "a long, b int, c int, d int, e double")
     assert P.few_valued(df, df.columns) == {"b": 9, "d": 0, "e": 1}
+    assert P.numeric_by_cardinality(df, df.columns) == ["a", "c"]
     assert P.few_valued(df, []) == P.few_valued(df, ["a"]) == {}
