@@ -40,6 +40,15 @@ def test_one_value_has_no_deviation(spark):
     assert [(r["column_name"], r["count"], r["mean"], r["std"], r["q1"]) for r in row] == [("b", 1, 2.0, None, 2.0), ("a", 1, 1.0, None, 1.0)]
 
 
+def test_values_are_counted_one_column_at_a_time(spark, capsys):
+    rows = [(i, i % 9, i % 10, None if i % 4 else 2.5, math.nan if i % 3 else float(i), str(i % 2)) for i in range(60)]
+    df = spark.createDataFrame(rows, "a long, b int, c int, d double, e double, f string")
+    counts = P.distinct_counts(df)
+    assert {r.column_name: r.distinct_values for r in counts.collect()} == {"a": 60, "b": 9, "c": 10, "d": 1, "e": 20, "f": 2}
+    counts.explain()
+    assert "Expand" not in capsys.readouterr().out
+
+
 def test_only_few_valued_columns_are_counted(spark):
     df = spark.createDataFrame([(i, i % 9, i % 10, None, 1.0 if i % 2 else math.nan) for i in range(3000)], "a long, b int, c int, d int, e double")
     assert P.few_valued(df, df.columns) == {"b": 9, "d": 0, "e": 1}
