@@ -54,3 +54,18 @@ def test_only_few_valued_columns_are_counted(spark):
     assert P.few_valued(df, df.columns) == {"b": 9, "d": 0, "e": 1}
     assert P.numeric_by_cardinality(df, df.columns) == ["a", "c"]
     assert P.few_valued(df, []) == P.few_valued(df, ["a"]) == {}
+
+
+def test_density_sums_the_kernels_of_all_values(spark, monkeypatch):
+    monkeypatch.setattr(P, "KERNEL_VALUES", 7)
+    random = np.random.default_rng(8)
+    x, y = random.normal(size=90).round(1), random.integers(0, 2, 90)
+    df = spark.createDataFrame([(int(b), float(a), 1.0) for a, b in zip(x, y, strict=True)], "y int, x double, same double")
+    found = P.class_density(df, ["x", "same"], "y", points=20).collect()
+    assert len(found) == 40
+    for r in found:
+        own = x[y == r.y]
+        h = own.std(ddof=1) * len(own) ** -0.2
+        at = own.min() - 3 * h + r.point * (own.max() - own.min() + 6 * h) / 19
+        assert r.feature == "x" and math.isclose(r.x, at, abs_tol=1e-9)
+        assert math.isclose(r.density, np.exp(-0.5 * ((at - own) / h) ** 2).sum() / (len(own) * h * math.sqrt(2 * math.pi)), rel_tol=1e-9)
