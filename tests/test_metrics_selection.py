@@ -14,6 +14,7 @@ from rarebird.operators import metrics as M
 from rarebird.operators import profile as P
 from rarebird.operators import selection as X
 from rarebird.operators.ordering import ordered_prefix
+from rarebird.plans import preparation
 
 
 @pytest.fixture(scope="module")
@@ -166,3 +167,16 @@ def test_mutual_information_stores_no_copy_of_the_points(spark):
     before = stored()
     assert X.mutual_information(points, "label").count() == 1
     assert stored() - before < 4 * n
+
+
+def test_best_features_are_found_without_counting_many_values(spark, sf001, monkeypatch):
+    counted, count = [], F.count_distinct
+
+    def noted(value):
+        counted.append(str(value))
+        return count(value)
+
+    monkeypatch.setattr(F, "count_distinct", noted)
+    best = preparation.best_chi2_features(spark, sf001).collect()
+    assert sorted(r["rank"] for r in best) == list(range(1, 16))
+    assert counted and not any("session_length_in_minutes" in value for value in counted)
