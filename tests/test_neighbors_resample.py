@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -153,3 +154,26 @@ def test_indicator_names_that_differ_by_case_stay_apart(spark, tmp_path):
     rows = spark.read.parquet(str(tmp_path / "out")).orderBy("id").collect()
     assert [tuple(r) for r in rows] == [(1, 1, 0), (2, 0, 1), (3, 0, 0)]
     assert out.columns == ["id", "source_WEB", "source_web__2"]
+
+
+def test_block_leaves_out_what_is_beyond_the_limit(monkeypatch):
+    random = np.random.default_rng(9)
+    q, c = random.integers(0, 4, (40, 3)).astype(float), random.integers(0, 4, (300, 3)).astype(float)
+    qid, cid = np.arange(40), random.permutation(300)
+    _, all_found = N.topk_block(q, qid, c, cid, 4, True)
+    for pairs in (1, 100_000):
+        monkeypatch.setattr(N, "NEAR_PAIRS", pairs)
+        idx, dist = N.topk_block(q, qid, c, cid, 4, True, np.full(40, 1.0))
+        assert np.array_equal(dist, np.where(all_found <= 1, all_found, np.inf))
+        for i in range(40):
+            away = np.sqrt(((q[i] - c) ** 2).sum(axis=1))
+            order = [j for j in np.lexsort((cid, away)) if cid[j] != i and away[j] <= 1][:4]
+            assert idx[i][: len(order)].tolist() == order
+
+
+def test_queries_are_placed_a_few_at_a_time(monkeypatch):
+    monkeypatch.setattr(N, "PLACED_QUERIES", 7)
+    batches = [pa.record_batch({"_id": list(range(a, b))}) for a, b in ((0, 20), (20, 20), (20, 34))]
+    parts = list(N._few(batches))
+    assert max(part.num_rows for part in parts) == 7
+    assert [i for part in parts for i in part["_id"].to_pylist()] == list(range(34))
