@@ -133,3 +133,17 @@ def test_rows_to_be_scored_meet_a_few_trees_at_a_time(spark, monkeypatch):
     monkeypatch.setattr(FO, "SENT_ROWS", 1200)
     assert {r.id: r.score for r in FO.score_forest(table, forest, "id", ["id"]).collect()} == pytest.approx(at_once)
     assert sent == [[0, 1], [2, 3], [4]]
+
+
+def test_feature_selection_reads_the_applications_once(spark, sf001, monkeypatch):
+    read, applications = [], selection.applications
+
+    def noted(*given, **options):
+        read.append(given)
+        return applications(*given, **options)
+
+    monkeypatch.setattr(selection, "applications", noted)
+    monkeypatch.setattr(selection, "extra_trees_table", lambda df: spark.createDataFrame([("month", 1.0)], "feature string, importance double"))
+    found = selection.feature_selection_summary(spark, sf001).groupBy("method").agg(F.count_if("selected").alias("n")).collect()
+    assert {r.method: r.n for r in found} == {"chi2": 15, "mutual_information": 15, "extra_trees": 1}
+    assert len(read) == 1
