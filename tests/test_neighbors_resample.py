@@ -177,3 +177,21 @@ def test_queries_are_placed_a_few_at_a_time(monkeypatch):
     parts = list(N._few(batches))
     assert max(part.num_rows for part in parts) == 7
     assert [i for part in parts for i in part["_id"].to_pylist()] == list(range(34))
+
+
+@pytest.mark.parametrize("exclude_self", [False, True])
+def test_large_blocks_are_compared_part_by_part(monkeypatch, exclude_self):
+    random = np.random.default_rng(10)
+    c = np.concatenate([random.integers(0, 3, (400, 3)), random.normal(40, 3, (400, 3)), np.full((50, 3), 90.0)]).astype(float)
+    cid = random.permutation(len(c))
+    q = np.concatenate([c[:300], random.normal(20, 20, (100, 3))])
+    qid = np.concatenate([cid[:300], 1000 + np.arange(100)])
+    want = N.topk_block(q, qid, c, cid, 7, exclude_self)
+    compared = []
+    monkeypatch.setattr(N, "BLOCK_PAIRS", 0)
+    monkeypatch.setattr(N, "PART_POINTS", 5)
+    whole = N.topk_block
+    monkeypatch.setattr(N, "topk_block", lambda qx, qid, cx, *rest: compared.append(len(qx) * len(cx)) or whole(qx, qid, cx, *rest))
+    got = N.search_block(q, qid, c, cid, 7, exclude_self)
+    assert np.array_equal(got[0], want[0]) and np.array_equal(got[1], want[1])
+    assert sum(compared) < len(q) * len(c) / 4
